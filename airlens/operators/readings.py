@@ -90,10 +90,11 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per reading key: latest received_at, then the largest value.
 
-    Implemented as one hash aggregation on the key with ``max`` over a struct
-    whose leading fields are the ordering, so Spark combines map-side and
-    shuffles once on the key.  The remaining struct fields only make the
-    choice deterministic when two rows tie on both.
+    Implemented as one aggregation on the key with ``max`` over a struct
+    whose leading fields are the ordering, so Spark shuffles once on the key.
+    When copies tie on both, the remaining struct fields decide in order
+    (unit, local_date, entity, latitude, longitude; NULL lowest), so a copy
+    with a field filled beats one that lost it and reruns pick the same row.
     """
     payload = [c for c in CLEAN_COLUMNS if c not in READING_KEY + ["received_at", "value"]]
     best = F.max(F.struct("received_at", "value", *payload)).alias("best")

@@ -13,7 +13,11 @@ from airlens.sources.schemas import WEATHER_MEASURES
 
 
 def latest_weather_rows(weather_daily: DataFrame, measures=WEATHER_MEASURES) -> DataFrame:
-    """One row per weather station and day: the one fetched last."""
+    """One row per weather station and day: the one fetched last.
+
+    Copies fetched at the same time are decided by the measures in order,
+    NULL lowest, so a filled copy beats an emptier one.
+    """
     best = F.max(F.struct("fetched_at", *measures)).alias("best")
     return weather_daily.groupBy("wx_station_id", "time").agg(best).select(
         "wx_station_id", "time", *[F.col(f"best.{m}").alias(m) for m in measures]
