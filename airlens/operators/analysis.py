@@ -64,11 +64,11 @@ def mean_with_ci(df: DataFrame, group_cols, value: str = "pm10_mean", z: float =
     )
 
 
-# Trend models: name -> (y expression, x column).
+# Trend models: name -> (y column, x column, whether y is log-transformed).
 TREND_MODELS = {
-    "pm10_on_wspd": (F.col("pm10_mean"), "wspd"),
-    "pm10_on_tavg": (F.col("pm10_mean"), "tavg"),
-    "logpm10_on_wspd": (safe_log(F.col("pm10_mean")), "wspd"),
+    "pm10_on_wspd": ("pm10_mean", "wspd", False),
+    "pm10_on_tavg": ("pm10_mean", "tavg", False),
+    "logpm10_on_wspd": ("pm10_mean", "wspd", True),
 }
 
 
@@ -78,9 +78,9 @@ def trend_points(city_day: DataFrame, models=None) -> DataFrame:
     parts = [
         city_day.select(
             "city", F.lit(name).alias("model"), "date",
-            F.col(x).alias("x"), y.alias("y"),
+            F.col(x).alias("x"), (safe_log(F.col(y)) if logged else F.col(y)).alias("y"),
         ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        for name, (y, x) in models.items()
+        for name, (y, x, logged) in models.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 

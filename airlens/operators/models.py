@@ -133,7 +133,11 @@ def _fit_per_city(rows: DataFrame, features, label: str, solver) -> DataFrame:
         y = pdf[label].to_numpy(dtype=float)
         beta = solver(x, y)
         if beta is None:
-            return pd.DataFrame({"city": [], "term": [], "coefficient": [], "n_rows": []})
+            return pd.DataFrame({
+                "city": pd.Series([], dtype="object"), "term": pd.Series([], dtype="object"),
+                "coefficient": pd.Series([], dtype="float64"),
+                "n_rows": pd.Series([], dtype="int64"),
+            })
         return pd.DataFrame({
             "city": pdf["city"].iloc[0],
             "term": terms,
@@ -154,6 +158,34 @@ def ols_per_city(rows: DataFrame, features, response: str = "y") -> DataFrame:
     return _fit_per_city(rows, features, response, least_squares)
 
 
+def pooled_logit(rows: DataFrame, features, label: str = "is_pollution", c: float = 1.0,
+                 max_iter: int = 1000, tol: float = 1e-12):
+    """One L2-penalised logistic fit over all rows with the distributed L-BFGS solver.
+
+    ``pyspark.ml`` minimises mean log-loss + regParam/2 |b|^2 (intercept not
+    penalised); with regParam = 1/(c n) and unstandardised features that is
+    the target 0.5/c |b|^2 + summed log-loss divided by n, so the minimiser
+    is the same.  Returns ``(terms, coefficients, n)``, or None when the
+    rows are empty or hold one class only.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.countDistinct(label).alias("k")).first()
+    if stats["n"] == 0 or stats["k"] < 2:
+        return None
+    n = stats["n"]
+    vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
+    lr = LogisticRegression(
+        featuresCol="_features", labelCol="_label", regParam=1.0 / (c * n), elasticNetParam=0.0,
+        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
+    )
+    model = lr.fit(vec.select("_features", F.col(label).cast("double").alias("_label")))
+    terms = ["intercept"] + list(features)
+    coefs = [float(model.intercept)] + [float(v) for v in model.coefficients.toArray()]
+    return terms, coefs, n
+
+
 # --- scoring as column expressions ---------------------------------------
 
 def wide_coefficients(coefs: DataFrame, features) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,22 +168,12 @@ def demographic_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     path = f"{run_dir(spark, 'demographic_model')}/rows"
     rows.write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path)
-    stats = rows.agg(F.count(F.lit(1)).alias("n"),
-                     F.countDistinct("is_pollution").alias("k")).first()
+    fit = M.pooled_logit(spark.read.parquet(path), DEMOGRAPHIC_FEATURES)
     schema = "term string, coefficient double, n_rows bigint"
-    if stats["n"] == 0 or stats["k"] < 2:
+    if fit is None:
         return spark.createDataFrame([], schema)
-    n = stats["n"]
-    vec = VectorAssembler(inputCols=DEMOGRAPHIC_FEATURES, outputCol="features").transform(rows)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="is_pollution", regParam=1.0 / n, elasticNetParam=0.0,
-        standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12, family="binomial",
-    )
-    model = lr.fit(vec.select("features", F.col("is_pollution").cast("double")))
-    terms = ["intercept"] + DEMOGRAPHIC_FEATURES
-    values = [float(model.intercept)] + [float(v) for v in model.coefficients.toArray()]
-    return spark.createDataFrame([(a, b, n) for a, b in zip(terms, values)], schema)
+    terms, coefs, n = fit
+    return spark.createDataFrame([(a, b, n) for a, b in zip(terms, coefs)], schema)
 
 
 def pollution_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
