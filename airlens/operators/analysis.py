@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.labels import safe_log
-from airlens.session import bounded_broadcast
 from airlens.sources.schemas import DAILY_STATS, WEATHER_MEASURES
 
 MEASURE_COLUMNS = DAILY_STATS + WEATHER_MEASURES
@@ -205,7 +204,7 @@ def event_window_rows(events: DataFrame, daily: DataFrame) -> DataFrame:
         F.col("city").alias("_ev_city"), "event", "event_date", "date_from", "date_to"
     )
     joined = daily.join(
-        bounded_broadcast(ev),
+        ev,
         (F.col("city") == F.col("_ev_city"))
         & (F.col("date") > F.col("date_from")) & (F.col("date") < F.col("date_to")),
         "inner",

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions import geo
-from airlens.session import bounded_broadcast
 
 
 def geocode_candidates(responses: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def resolve_city_with_rejects(cities: DataFrame, responses: DataFrame) -> DataFr
     """Every registry city with its chosen candidate, or a NULL one and a reason."""
     latest = latest_responses(responses)
     joined = cities.select("city", "country_code").join(
-        bounded_broadcast(latest), F.col("city") == F.col("query"), "left"
+        latest, F.col("city") == F.col("query"), "left"
     )
     best = _pick_candidate(F.col("results"), F.col("country_code"))
     return joined.select(
@@ -129,7 +128,7 @@ def within_radius(points: DataFrame, centers: DataFrame, radius_km: float,
     )
     dist = geo.haversine_km(F.col(point_lat), F.col(point_lon), F.col("_clat"), F.col("_clon"))
     joined = (
-        pts.join(bounded_broadcast(cells), ["_lat_cell", "_lon_cell"], "inner")
+        pts.join(cells, ["_lat_cell", "_lon_cell"], "inner")
         .withColumn(distance_col, dist)
         .where(F.col(distance_col) <= F.lit(float(radius_km)))
     )
@@ -182,7 +181,7 @@ def lookup_city(names: DataFrame, cities: DataFrame, name_col: str = "city") ->
     distinct = names.select(F.col(name_col).alias("city")).distinct()
     reg = cities.select(F.col("city").alias("_reg_city"), "country_code")
     return (
-        distinct.join(bounded_broadcast(reg), F.col("city") == F.col("_reg_city"), "left")
+        distinct.join(reg, F.col("city") == F.col("_reg_city"), "left")
         .select("city", "country_code", F.col("_reg_city").isNotNull().alias("known"))
     )
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlens.functions.calendar import MONTH_NAMES
-from airlens.session import bounded_broadcast
 
 # Fixed category levels; the first level of each is the dropped reference.
 MONTH_DUMMIES = [f"month_string_{m}" for m in MONTH_NAMES[1:]]
@@ -206,7 +205,7 @@ def linear_predictor(features) -> Column:
 def score(rows: DataFrame, coefs: DataFrame, features, out: str = "prob",
           link: str = "logit") -> DataFrame:
     """Join each row to its city's coefficients and add the prediction."""
-    wide = bounded_broadcast(wide_coefficients(coefs, features))
+    wide = wide_coefficients(coefs, features)
     joined = rows.join(wide, "city", "inner")
     eta = linear_predictor(features)
     pred = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)) if link == "logit" else eta

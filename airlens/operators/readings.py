@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.parsing import local_date, local_time_instant
+from airlens.functions.parsing import local_date, local_time_denotes
 
 # Parameters a measurement service may report (lower case, compared exactly).
 PARAMETERS = ["pm25", "pm10", "o3", "no2", "so2", "co"]
@@ -44,8 +44,7 @@ def rejection_reason(value: Column = None, parameter: Column = None,
     ts_local = F.col("ts_local") if ts_local is None else ts_local
     ts_utc = F.col("ts_utc") if ts_utc is None else ts_utc
     known = F.coalesce(parameter.isin(PARAMETERS), F.lit(False))
-    instant = local_time_instant(ts_local)
-    same_instant = F.coalesce(instant == ts_utc, F.lit(False))
+    same_instant = local_time_denotes(ts_local, ts_utc)
     return (
         F.when(value.isNull(), F.lit("value_null"))
         .when(F.isnan(value), F.lit("value_nan"))
@@ -91,14 +90,18 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per reading key: latest received_at, then the largest value.
 
     Implemented as one aggregation on the key with ``max`` over a struct
-    whose leading fields are the ordering, so Spark shuffles once on the key.
+    whose leading fields are the ordering.  The rows are hash-partitioned on
+    the key first: copies are a few percent of the feed, so a map-side
+    partial aggregate (which sorts every input split) would save almost
+    nothing; this way the one shuffle comes first and the sort and
+    aggregation run in parallel after it.
     When copies tie on both, the remaining struct fields decide in order
     (unit, local_date, entity, latitude, longitude; NULL lowest), so a copy
     with a field filled beats one that lost it and reruns pick the same row.
     """
     payload = [c for c in CLEAN_COLUMNS if c not in READING_KEY + ["received_at", "value"]]
     best = F.max(F.struct("received_at", "value", *payload)).alias("best")
-    return rows.groupBy(*READING_KEY).agg(best).select(
+    return rows.repartition(*READING_KEY).groupBy(*READING_KEY).agg(best).select(
         *READING_KEY,
         F.col("best.value").alias("value"),
         *[F.col(f"best.{c}").alias(c) for c in payload],
@@ -122,7 +125,7 @@ def dedup_summary(raw: DataFrame) -> DataFrame:
     is_number = v.isNotNull() & ~F.isnan(v)
     best = F.max(F.struct(F.col("received_at"), is_number.alias("num"), v.alias("v")))
     return (
-        raw.groupBy(*READING_KEY)
+        raw.repartition(*READING_KEY).groupBy(*READING_KEY)
         .agg(
             best.alias("best"),
             F.count(F.lit(1)).alias("n_rows"),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.operators.geo import within_radius
-from airlens.session import bounded_broadcast
 from airlens.sources.schemas import WEATHER_MEASURES
 
 
@@ -55,7 +54,7 @@ def daily_weather(weather_daily: DataFrame, weather_stations: DataFrame, centers
     rows = latest_weather_rows(
         weather_daily.where(F.col("time").between(F.lit(start), F.lit(end))), measures
     )
-    joined = rows.join(bounded_broadcast(cand), "wx_station_id", "inner")
+    joined = rows.join(cand, "wx_station_id", "inner")
     rank = F.struct("distance_km", "wx_station_id")
     picked = joined.groupBy("city", F.col("time").alias("date")).agg(
         *[F.min_by(F.col(m), F.when(F.col(m).isNotNull(), rank)).alias(m) for m in measures]

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.plans import common as C
-from airlens.session import bounded_broadcast
 
 
 def wide_to_long(wide: DataFrame, places: DataFrame, value: str) -> DataFrame:
@@ -21,7 +20,7 @@ def wide_to_long(wide: DataFrame, places: DataFrame, value: str) -> DataFrame:
     cols = [c for c in wide.columns if c != "year"]
     long = wide.unpivot(["year"], cols, "place", value).where(F.col(value).isNotNull())
     mapping = places.select("place", "city", "kind")
-    return long.join(bounded_broadcast(mapping), "place", "left").select(
+    return long.join(mapping, "place", "left").select(
         "year", "place", "city", "kind", value
     )
 
@@ -84,7 +83,7 @@ def demographics_by_year_df(t) -> DataFrame:
         "year", "city", F.lit("density").alias("m"), F.col("density").alias("v"))
     stacked = pop.unionByName(gdp).unionByName(den).where(F.col("city").isNotNull())
     registry = t.cities.select("city")
-    stacked = stacked.join(bounded_broadcast(registry), "city", "left_semi")
+    stacked = stacked.join(registry, "city", "left_semi")
     out = stacked.groupBy("year", "city").agg(
         *[F.avg(F.when(F.col("m") == m, F.col("v"))).alias(m)
           for m in ["population_millions", "gdp_per_capita", "density"]]
@@ -106,6 +105,6 @@ def pollution_vs_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
         "city", F.year("date").cast("int").alias("year")
     ).agg(F.count(F.lit(1)).alias("n_days"), F.avg("pm10_mean").alias("mean_pm10"))
     demo = demographics_by_year_df(t)
-    return yearly.join(bounded_broadcast(demo), ["city", "year"], "inner").select(
+    return yearly.join(demo, ["city", "year"], "inner").select(
         "city", "year", "n_days", "mean_pm10", "population_millions", "gdp_per_capita", "density"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airlens.operators import analysis as A
 from airlens.plans import common as C
 from airlens.plans.demographics import demographics_by_year_df
-from airlens.session import bounded_broadcast, run_dir
+from airlens.session import run_dir
 
 REPORT_COLUMNS = ["section", "city", "grp", "measure", "n", "value", "ci_low", "ci_high"]
 
@@ -45,7 +45,7 @@ def comparative_report(spark: SparkSession, base_dir: str) -> DataFrame:
     yearly = cd.where(col("pm10_mean").isNotNull()).groupBy(
         "city", F.year("date").cast("int").alias("year")
     ).agg(F.count(F.lit(1)).alias("n_days"), F.avg("pm10_mean").alias("mean_pm10"))
-    demo = yearly.join(bounded_broadcast(demographics_by_year_df(t)), ["city", "year"])
+    demo = yearly.join(demographics_by_year_df(t), ["city", "year"])
     demo_long = demo.unpivot(
         ["city", "year", "n_days"],
         ["mean_pm10", "population_millions", "gdp_per_capita", "density"], "measure", "v",

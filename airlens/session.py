@@ -1,4 +1,11 @@
-"""Session helpers: shared work folder and bounded broadcast."""
+"""Session helpers: the shared work folder.
+
+Joins with small dimension tables (city registry, geocoder answers, event
+list, fitted coefficients) carry no broadcast hints.  Spark broadcasts a
+side whose estimated size is below ``spark.sql.autoBroadcastJoinThreshold``
+and plans a shuffle join otherwise; adaptive execution re-checks with the
+actual sizes at run time.  That size check needs no extra job.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count we hand to F.broadcast without letting Spark decide.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -60,19 +63,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check is a bounded count (``limit(max_rows + 1)``), so it never scans
-    more than ``max_rows + 1`` rows of the side.  A larger side is returned
-    unchanged and joined by shuffle; adaptive execution may still convert
-    that join at run time if the side turns out small.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def scratch_tmp() -> str:
-    """A fresh local scratch folder (tests and local runs only)."""
-    return tempfile.mkdtemp(prefix="airlens-run-")

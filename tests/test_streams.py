@@ -13,6 +13,7 @@ from airlens.operators import store as S
 from airlens.plans import common as C
 from airlens.plans import stores
 from airlens.streaming import ingest as SI
+from oracle import _close
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,13 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def assert_close_rows(got, want):
+    """Same rows, floating statistics equal up to summation order."""
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert all(_close(x, y) for x, y in zip(a, b)), (a, b)
+
+
 def test_stream_with_restart_equals_batch_ingest(spark, small):
     staging = tempfile.mkdtemp(prefix="airlens-arrivals-")
     landing = tempfile.mkdtemp(prefix="airlens-landing-")
@@ -62,7 +70,7 @@ def test_stream_daily_store_equals_batch(spark, small):
     t = C.tables(spark, small)
     got = SI.stream_daily_store(spark, staging, root, t.cities, t.geocode_responses, 5.0)
     want = C.daily_pollution(t)
-    assert rows(got) == rows(want)
+    assert_close_rows(rows(got), rows(want))
 
 
 def test_refresh_twice_equals_once(spark, small):
@@ -83,7 +91,7 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     shuffled = C.tables(spark, small).readings.repartition(5).sortWithinPartitions("value")
     centers = G.resolve_city(t.cities, t.geocode_responses)
     again = D.daily_stats_wide(D.city_pm_readings(R.clean_readings(shuffled), centers))
-    assert rows(again) == base
+    assert_close_rows(rows(again), base)
     for r in base:
         for lo, mid, hi in [(r[6], r[2], r[4]), (r[7], r[3], r[5])]:
             if mid is not None:
