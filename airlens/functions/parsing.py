@@ -7,40 +7,28 @@ from pyspark.sql import functions as F
 
 # Local wall-clock time with its UTC offset, e.g. 2021-01-01T21:00:00-05:00.
 LOCAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
-LOCAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
-
-
-def local_time_instant(ts_local: Column) -> Column:
-    """The instant a ``...T..+hh:mm`` string denotes; NULL when it lacks the offset or is malformed."""
-    parsed = F.try_to_timestamp(ts_local, F.lit(LOCAL_TIME_FORMAT))
-    return F.when(ts_local.rlike(LOCAL_TIME_PATTERN), parsed)
 
 
 def local_time_denotes(ts_local: Column, ts_utc: Column) -> Column:
     """True when a ``yyyy-MM-ddTHH:mm:ss+hh:mm`` string denotes the instant ``ts_utc``.
 
-    The fixed-width fields are read as integers and turned into epoch
-    seconds (the calendar date through ``to_date``, which rejects dates such
-    as 02-30), so no timestamp formatter runs per row.  False for a NULL,
-    malformed or offset-less string; never NULL.
+    The pattern check fixes the shape (so an offset is always present and
+    the session time zone never applies); a plain cast then reads the
+    instant, which is much cheaper per row than a pattern-based parser and
+    NULL for impossible dates or times.  False for a NULL, malformed or
+    offset-less string; never NULL.
     """
-    def field(pos: int, size: int) -> Column:
-        return F.substring(ts_local, pos, size).try_cast("int")
-
-    day = local_date(ts_local)
-    hour, minute, second = field(12, 2), field(15, 2), field(18, 2)
-    off_h, off_m = field(21, 2), field(24, 2)
-    sign = F.when(F.substring(ts_local, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59) & (off_h <= 18) & (off_m <= 59)
-    local_seconds = (F.unix_date(day).cast("long") * 86400 + hour * 3600 + minute * 60 + second)
-    utc_seconds = local_seconds - sign * (off_h * 3600 + off_m * 60)
-    same = (utc_seconds * F.lit(1_000_000)) == F.unix_micros(ts_utc)
-    return F.coalesce(ts_local.rlike(LOCAL_TIME_PATTERN) & in_range & same, F.lit(False))
+    instant = F.when(ts_local.rlike(LOCAL_TIME_PATTERN), ts_local.try_cast("timestamp"))
+    return F.coalesce(instant == ts_utc, F.lit(False))
 
 
 def local_date(ts_local: Column) -> Column:
-    """The calendar date written in the first ten characters of a local time string."""
-    return F.try_to_date(F.substring(ts_local, 1, 10), "yyyy-MM-dd")
+    """The calendar date written in the first ten characters of a local time string.
+
+    A plain cast (NULL for an impossible date such as 02-30) is several times
+    cheaper per row than a pattern-based parse; callers check the shape.
+    """
+    return F.substring(ts_local, 1, 10).try_cast("date")
 
 
 def iso_date(text: Column) -> Column:
