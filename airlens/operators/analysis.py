@@ -72,16 +72,22 @@ TREND_MODELS = {
 
 
 def trend_points(city_day: DataFrame, models=None) -> DataFrame:
-    """(city, model, date, x, y) usable points of each trend model (x and y non-NULL)."""
+    """(city, model, date, x, y) usable points of each trend model (x and y non-NULL).
+
+    One pass over the city-day table: each row becomes one struct per model
+    in an exploded array, so the table is not recomputed per model.
+    """
     models = TREND_MODELS if models is None else models
-    parts = [
-        city_day.select(
-            "city", F.lit(name).alias("model"), "date",
-            F.col(x).alias("x"), (safe_log(F.col(y)) if logged else F.col(y)).alias("y"),
-        ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    per_model = F.array(*[
+        F.struct(F.lit(name).alias("model"), F.col(x).cast("double").alias("x"),
+                 (safe_log(F.col(y)) if logged else F.col(y)).cast("double").alias("y"))
         for name, (y, x, logged) in models.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    ])
+    return (
+        city_day.select("city", "date", F.explode(per_model).alias("p"))
+        .select("city", "p.model", "date", "p.x", "p.y")
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
 
 
 def trend_lines(points: DataFrame) -> DataFrame:
@@ -109,24 +115,36 @@ def trend_lines(points: DataFrame) -> DataFrame:
     )
 
 
-def trend_band(points: DataFrame, lines: DataFrame, z: float = Z95) -> DataFrame:
+def trend_band(points: DataFrame, z: float = Z95) -> DataFrame:
     """Fitted value and 95% confidence band at each distinct observed x.
 
     h = z * s * sqrt(1/n + (x - mean_x)^2 / Sxx), s^2 = RSS / (n - 2),
-    RSS = Syy - Sxy^2 / Sxx.  The band is NULL when n < 3.
+    RSS = Syy - Sxy^2 / Sxx.  The band is NULL when n < 3.  The line's sums
+    are window aggregates over each (city, model) - a city's days - so the
+    points are read once and need no join back to the fitted lines.
     """
-    xs = points.select("city", "model", "x").distinct()
-    fitted = lines.where(F.col("slope").isNotNull())
+    from pyspark.sql import Window as W
+
+    w = W.partitionBy("city", "model")
+    stats = points.select(
+        "city", "model", "x",
+        F.count(F.lit(1)).over(w).alias("n"),
+        F.regr_sxx("y", "x").over(w).alias("sxx"),
+        F.regr_syy("y", "x").over(w).alias("syy"),
+        F.regr_sxy("y", "x").over(w).alias("sxy"),
+        F.regr_avgx("y", "x").over(w).alias("mean_x"),
+        F.regr_avgy("y", "x").over(w).alias("mean_y"),
+    ).where((F.col("n") >= 2) & (F.col("sxx") > 0))
+    slope = F.col("sxy") / F.col("sxx")
+    fit = F.col("mean_y") + slope * (F.col("x") - F.col("mean_x"))
     rss = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
     s = F.when(F.col("n") >= 3, F.sqrt(rss / (F.col("n") - 2)))
-    joined = xs.join(fitted, ["city", "model"], "inner")
-    fit = F.col("intercept") + F.col("slope") * F.col("x")
     h = F.lit(z) * s * F.sqrt(
         F.lit(1.0) / F.col("n") + F.pow(F.col("x") - F.col("mean_x"), 2) / F.col("sxx")
     )
-    return joined.select(
+    return stats.select(
         "city", "model", "x", fit.alias("fit"), (fit - h).alias("lower"), (fit + h).alias("upper")
-    )
+    ).dropDuplicates(["city", "model", "x"])
 
 
 # Scatter charts: name -> (x column, y column).
@@ -138,15 +156,18 @@ SCATTER_SETS = {
 
 
 def scatter_points(city_day: DataFrame, sets=None) -> DataFrame:
+    """(chart, city, date, is_weekend, x, y) for every chart whose x and y are both present."""
     sets = SCATTER_SETS if sets is None else sets
-    parts = [
-        city_day.select(
-            F.lit(name).alias("chart"), "city", "date", "is_weekend",
-            F.col(x).alias("x"), F.col(y).alias("y"),
-        ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    per_chart = F.array(*[
+        F.struct(F.lit(name).alias("chart"), F.col(x).cast("double").alias("x"),
+                 F.col(y).cast("double").alias("y"))
         for name, (x, y) in sets.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    ])
+    return (
+        city_day.select("city", "date", "is_weekend", F.explode(per_chart).alias("p"))
+        .select("p.chart", "city", "date", "is_weekend", "p.x", "p.y")
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
 
 
 def class_balance(city_day: DataFrame, label: str = "is_pollution", columns=MEASURE_COLUMNS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens.operators import analysis as A
 from airlens.plans import common as C
 from airlens.session import run_dir
+from airlens.sources import table_path
 from airlens.sources.schemas import INPUT_TABLES
 
 CITY_DAY_COLUMNS = (
@@ -16,7 +17,7 @@ OUTLIER_CAP = 500.0
 
 
 def write_city_day(spark: SparkSession, city_day: DataFrame, path: str) -> DataFrame:
-    (city_day.repartition(8, "city").sortWithinPartitions("city", "date")
+    (city_day.repartition("city").sortWithinPartitions("city", "date")
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path).select(*CITY_DAY_COLUMNS)
 
@@ -79,8 +80,7 @@ def weather_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weather_trend_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted line and 95% confidence band at each observed x of each trend."""
-    points = A.trend_points(_city_day(spark, base_dir))
-    return A.trend_band(points, A.trend_lines(points))
+    return A.trend_band(A.trend_points(_city_day(spark, base_dir)))
 
 
 def scatter_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,9 +94,14 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type, row count and non-NULL count of every column of the twelve input tables."""
-    t = C.tables(spark, base_dir)
-    return A.table_profile({name: t.get(name) for name in INPUT_TABLES})
+    """Type, row count and non-NULL count of every column of the twelve input tables.
+
+    Tables are read as stored (no imposed schema), so the profile shows the
+    files' own column order and types.
+    """
+    return A.table_profile(
+        {name: spark.read.parquet(table_path(base_dir, name)) for name in INPUT_TABLES}
+    )
 
 
 def event_window_series(spark: SparkSession, base_dir: str) -> DataFrame:
