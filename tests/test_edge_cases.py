@@ -239,14 +239,17 @@ def test_roc_with_ties(spark):
 def test_exact_percentiles_match_numpy(spark):
     import numpy as np
     rng = np.random.default_rng(7)
-    rows = [("a", float(v)) for v in rng.integers(0, 40, 301)] + [("b", float(v)) for v in rng.normal(size=50)]
+    rows = ([("a", float(v)) for v in rng.integers(0, 40, 301)]
+            + [("b", float(v)) for v in rng.normal(size=50)] + [("c", 7.0)])
     df = spark.createDataFrame(rows, "city string, value double")
     from airlens.operators.quantiles import approx_percentiles, exact_percentiles
-    got = {r.city: r for r in exact_percentiles(df, ["city"]).collect()}
-    for city in ["a", "b"]:
-        vals = np.array([v for c, v in rows if c == city])
-        for p, col in [(0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
-            assert getattr(got[city], col) == pytest.approx(np.percentile(vals, 100 * p))
+    for buckets in (256, 4, 1):
+        got = {r.city: r for r in exact_percentiles(df, ["city"], buckets=buckets).collect()}
+        for city in ["a", "b"]:
+            vals = np.array([v for c, v in rows if c == city])
+            assert got[city].n == len(vals)
+            for p, col in [(0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
+                assert getattr(got[city], col) == pytest.approx(np.percentile(vals, 100 * p))
     approx = {r.city: r for r in approx_percentiles(df, ["city"]).collect()}
     for city in ["a", "b"]:
         vals = np.sort([v for c, v in rows if c == city])
