@@ -48,13 +48,15 @@ def is_weekend(date: Column) -> Column:
 
 
 def with_calendar(df, date_col: str = "date"):
-    """Add ``month``, ``month_string``, ``day`` and ``is_weekend`` from ``date_col``."""
-    d = F.col(date_col)
+    """Add ``month``, ``month_string``, ``day`` and ``is_weekend`` from ``date_col``.
+
+    Same expressions as the functions above, each built as one SQL expression.
+    """
     return df.withColumns(
         {
-            "month": month(d),
-            "month_string": month_string(d),
-            "day": weekday(d),
-            "is_weekend": is_weekend(d),
+            "month": F.expr(f"CAST(month({date_col}) AS INT)"),
+            "month_string": F.expr(f"date_format({date_col}, 'MMMM')"),
+            "day": F.expr(f"CAST(weekday({date_col}) AS INT)"),
+            "is_weekend": F.expr(f"CAST(weekday({date_col}) >= 5 AS INT)"),
         }
     )

@@ -14,18 +14,21 @@ EARTH_RADIUS_KM = 6371.0
 _CELL_SIZES = [0.05, 0.1, 0.2, 0.25, 0.5, 1.0, 2.0, 3.0, 5.0, 10.0, 15.0, 30.0]
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in km on a sphere of radius 6371 km.
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL text of the great-circle distance in km (sphere of radius 6371 km).
 
-    Uses the haversine form, which is exact across the +/-180 meridian and
-    well conditioned for short distances.
+    The haversine form is exact across the +/-180 meridian and well
+    conditioned for short distances.  Arguments are column names.
     """
-    rlat1, rlat2 = F.radians(lat1), F.radians(lat2)
-    dlat = rlat2 - rlat1
-    dlon = F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(rlat1) * F.cos(rlat2) * F.pow(F.sin(dlon / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    a = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+         f"cos(radians({lat1})) * cos(radians({lat2})) * "
+         f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
+    return f"{2 * EARTH_RADIUS_KM!r} * asin(sqrt(least(greatest({a}, 0.0), 1.0)))"
+
+
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """Great-circle distance in km between the points in the named columns."""
+    return F.expr(haversine_sql(lat1, lon1, lat2, lon2))
 
 
 def cell_size_for(radius_km: float) -> float:
@@ -41,14 +44,15 @@ def n_lon_cells(cell_deg: float) -> int:
     return int(round(360.0 / cell_deg))
 
 
-def point_cell(lat: Column, lon: Column, cell_deg: float) -> tuple[Column, Column]:
+def point_cell(lat: str, lon: str, cell_deg: float) -> tuple[Column, Column]:
     """The single grid cell of a point: (latitude row, wrapped longitude column)."""
-    lat_cell = F.floor(lat / F.lit(cell_deg)).cast("int")
-    lon_cell = F.pmod(F.floor(lon / F.lit(cell_deg)).cast("int"), F.lit(n_lon_cells(cell_deg)))
-    return lat_cell, lon_cell
+    return (
+        F.expr(f"CAST(floor({lat} / {cell_deg!r}) AS INT)"),
+        F.expr(f"pmod(CAST(floor({lon} / {cell_deg!r}) AS INT), {n_lon_cells(cell_deg)})"),
+    )
 
 
-def circle_cells(lat: Column, lon: Column, radius_km: float, cell_deg: float) -> tuple[Column, Column]:
+def circle_cells(lat: str, lon: str, radius_km: float, cell_deg: float) -> tuple[Column, Column]:
     """Array columns of every latitude row and longitude column a circle can touch.
 
     The latitude band is ``lat +/- rho`` with ``rho = radius / R``.  The
@@ -60,15 +64,14 @@ def circle_cells(lat: Column, lon: Column, radius_km: float, cell_deg: float) ->
     rho = radius_km / EARTH_RADIUS_KM * 1.000001 + 1e-9
     rho_deg = math.degrees(rho)
     n_lon = n_lon_cells(cell_deg)
-    lat_lo = F.floor(F.greatest(lat - rho_deg, F.lit(-90.0)) / cell_deg).cast("int")
-    lat_hi = F.floor(F.least(lat + rho_deg, F.lit(90.0)) / cell_deg).cast("int")
-    reaches_pole = (F.abs(lat) + F.lit(rho_deg)) >= F.lit(90.0)
-    ratio = F.lit(math.sin(rho)) / F.cos(F.radians(lat))
-    half = F.degrees(F.asin(F.least(ratio, F.lit(1.0))))
-    wide = reaches_pole | (half * 2 + cell_deg >= 360.0)
-    lon_lo = F.floor((lon - half) / cell_deg).cast("int")
-    lon_hi = F.floor((lon + half) / cell_deg).cast("int")
-    lon_seq = F.when(wide, F.sequence(F.lit(0), F.lit(n_lon - 1))).otherwise(
-        F.transform(F.sequence(lon_lo, lon_hi), lambda c: F.pmod(c, F.lit(n_lon)))
+    c = repr(cell_deg)
+    lat_cells = (f"sequence(CAST(floor(greatest({lat} - {rho_deg!r}, -90.0) / {c}) AS INT), "
+                 f"CAST(floor(least({lat} + {rho_deg!r}, 90.0) / {c}) AS INT))")
+    half = f"degrees(asin(least({math.sin(rho)!r} / cos(radians({lat})), 1.0)))"
+    wide = f"(abs({lat}) + {rho_deg!r} >= 90.0) OR ({half} * 2 + {c} >= 360.0)"
+    lon_cells = (
+        f"array_distinct(CASE WHEN {wide} THEN sequence(0, {n_lon - 1}) ELSE transform("
+        f"sequence(CAST(floor(({lon} - {half}) / {c}) AS INT), "
+        f"CAST(floor(({lon} + {half}) / {c}) AS INT)), x -> pmod(x, {n_lon})) END)"
     )
-    return F.sequence(lat_lo, lat_hi), F.array_distinct(lon_seq)
+    return F.expr(lat_cells), F.expr(lon_cells)

@@ -27,6 +27,15 @@ def pollution_label(pm10_mean: Column, pm25_mean: Column,
     return F.when(over(pm10_mean, pm10_limit) | over(pm25_mean, pm25_limit), 1).otherwise(0)
 
 
+def pollution_label_sql(pm10_mean: str = "pm10_mean", pm25_mean: str = "pm25_mean",
+                        pm10_limit: float = PM10_LIMIT, pm25_limit: float = PM25_LIMIT) -> str:
+    """SQL text of ``pollution_label`` over the named columns."""
+    def over(c: str, limit: float) -> str:
+        return f"coalesce(CASE WHEN NOT isnan({c}) THEN {c} > {limit!r}D END, false)"
+
+    return f"CASE WHEN {over(pm10_mean, pm10_limit)} OR {over(pm25_mean, pm25_limit)} THEN 1 ELSE 0 END"
+
+
 def band(value: Column, cuts=BAND_CUTS, names=BAND_NAMES) -> Column:
     """Band name of ``value`` for ascending cut points; NULL stays NULL."""
     if len(names) != len(cuts) + 1:

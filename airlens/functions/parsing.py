@@ -6,7 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Local wall-clock time with its UTC offset, e.g. 2021-01-01T21:00:00-05:00.
-LOCAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+LOCAL_TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
+
+
+def local_time_denotes_sql(ts_local: str, ts_utc: str) -> str:
+    """SQL text of ``local_time_denotes`` over the named columns."""
+    return (f"coalesce(CASE WHEN {ts_local} RLIKE '{LOCAL_TIME_PATTERN}' "
+            f"THEN try_cast({ts_local} AS TIMESTAMP) END = {ts_utc}, false)")
 
 
 def local_time_denotes(ts_local: Column, ts_utc: Column) -> Column:

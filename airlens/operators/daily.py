@@ -48,14 +48,13 @@ def daily_stats_wide(city_readings: DataFrame, pollutants=POLLUTANTS) -> DataFra
     A conditional aggregate per pollutant replaces pivot + join, so the plan
     has one exchange.  An absent pollutant gives NULL columns.
     """
-    aggs = {}
-    for p in pollutants:
-        v = F.when(F.col("parameter") == p, F.col("value"))
-        aggs[f"{p}_mean"] = F.avg(v)
-        aggs[f"{p}_max"] = F.max(v)
-        aggs[f"{p}_min"] = F.min(v)
-    cols = [f"{p}_{s}" for s in ["mean", "max", "min"] for p in pollutants]
-    out = city_readings.groupBy("city", "date").agg(*[aggs[c].alias(c) for c in cols])
+    funcs = {"mean": "avg", "max": "max", "min": "min"}
+    cols = [(p, stat) for stat in ["mean", "max", "min"] for p in pollutants]
+    aggs = [
+        F.expr(f"{funcs[stat]}(CASE WHEN parameter = '{p}' THEN value END)").alias(f"{p}_{stat}")
+        for p, stat in cols
+    ]
+    out = city_readings.groupBy("city", "date").agg(*aggs)
     return out.select(*DAILY_POLLUTION_COLUMNS) if list(pollutants) == POLLUTANTS else out
 
 

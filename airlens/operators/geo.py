@@ -38,19 +38,15 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     ).select("query", "resp.fetched_at", "resp.status", "resp.results")
 
 
-def _pick_candidate(results, country_code):
-    """Most populous candidate of the country; NULL population ranks as 0, ties keep the first."""
-    in_country = F.filter(results, lambda r: r["country_code"] == country_code)
-    return F.when(
-        F.size(in_country) > 0,
-        F.reduce(
-            F.slice(in_country, 2, 100_000),
-            in_country[0],
-            lambda acc, r: F.when(
-                F.coalesce(r["population"], F.lit(0)) > F.coalesce(acc["population"], F.lit(0)), r
-            ).otherwise(acc),
-        ),
-    )
+# The most populous candidate of the city's own country; a NULL population
+# ranks as 0 and ties keep the earlier position (strictly larger replaces).
+_PICK_CANDIDATE = """
+CASE WHEN size(filter(results, c -> c.country_code = country_code)) > 0 THEN
+  aggregate(
+    slice(filter(results, c -> c.country_code = country_code), 2, 1000000),
+    filter(results, c -> c.country_code = country_code)[0],
+    (best, c) -> IF(coalesce(c.population, 0) > coalesce(best.population, 0), c, best))
+END"""
 
 
 def resolve_city_with_rejects(cities: DataFrame, responses: DataFrame) -> DataFrame:
@@ -59,7 +55,7 @@ def resolve_city_with_rejects(cities: DataFrame, responses: DataFrame) -> DataFr
     joined = cities.select("city", "country_code").join(
         latest, F.col("city") == F.col("query"), "left"
     )
-    best = _pick_candidate(F.col("results"), F.col("country_code"))
+    best = F.expr(_PICK_CANDIDATE)
     return joined.select(
         "city",
         "country_code",
@@ -108,25 +104,21 @@ def within_radius(points: DataFrame, centers: DataFrame, radius_km: float,
     columns, ``center_key``, any ``keep_center`` columns and the distance.
     """
     cell = geo.cell_size_for(radius_km)
-    lat_cells, lon_cells = geo.circle_cells(F.col(center_lat), F.col(center_lon), radius_km, cell)
-    cells = (
-        centers.where(F.col(center_lat).isNotNull() & F.col(center_lon).isNotNull())
-        .select(
-            F.col(center_key).alias("_ckey"),
-            F.col(center_lat).alias("_clat"),
-            F.col(center_lon).alias("_clon"),
-            *[F.col(c).alias(f"_c_{c}") for c in keep_center],
-            F.explode(lat_cells).alias("_lat_cell"),
-            lon_cells.alias("_lon_cells"),
-        )
-        .select("*", F.explode("_lon_cells").alias("_lon_cell"))
-        .drop("_lon_cells")
-    )
-    p_lat_cell, p_lon_cell = geo.point_cell(F.col(point_lat), F.col(point_lon), cell)
+    centre = centers.where(F.col(center_lat).isNotNull() & F.col(center_lon).isNotNull()).select(
+        F.col(center_key).alias("_ckey"),
+        F.col(center_lat).alias("_clat"),
+        F.col(center_lon).alias("_clon"),
+        *[F.col(c).alias(f"_c_{c}") for c in keep_center],
+    )
+    lat_cells, lon_cells = geo.circle_cells("_clat", "_clon", radius_km, cell)
+    cells = centre.select(
+        "*", F.explode(lat_cells).alias("_lat_cell"), lon_cells.alias("_lon_cells")
+    ).select("*", F.explode("_lon_cells").alias("_lon_cell")).drop("_lon_cells")
+    p_lat_cell, p_lon_cell = geo.point_cell(point_lat, point_lon, cell)
     pts = points.where(F.col(point_lat).isNotNull() & F.col(point_lon).isNotNull()).withColumns(
         {"_lat_cell": p_lat_cell, "_lon_cell": p_lon_cell}
     )
-    dist = geo.haversine_km(F.col(point_lat), F.col(point_lon), F.col("_clat"), F.col("_clon"))
+    dist = geo.haversine_km(point_lat, point_lon, "_clat", "_clon")
     joined = (
         pts.join(cells, ["_lat_cell", "_lon_cell"], "inner")
         .withColumn(distance_col, dist)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.parsing import local_date, local_time_denotes
+from airlens.functions.parsing import local_date, local_time_denotes_sql
 
 # Parameters a measurement service may report (lower case, compared exactly).
 PARAMETERS = ["pm25", "pm10", "o3", "no2", "so2", "co"]
@@ -31,27 +31,27 @@ CLEAN_COLUMNS = [
 ]
 
 
-def rejection_reason(value: Column = None, parameter: Column = None,
-                     ts_local: Column = None, ts_utc: Column = None) -> Column:
-    """First failing validation test of a raw reading, or NULL for a valid row.
+def rejection_reason_sql(value: str = "value", parameter: str = "parameter",
+                         ts_local: str = "ts_local", ts_utc: str = "ts_utc") -> str:
+    """SQL text of the first failing validation test of a raw reading, or NULL.
 
     Order: value_null, value_nan, value_negative, unknown_parameter,
     bad_local_time (missing or malformed offset, or another instant than
     ts_utc).  Zero is valid.
     """
-    value = F.col("value") if value is None else value
-    parameter = F.col("parameter") if parameter is None else parameter
-    ts_local = F.col("ts_local") if ts_local is None else ts_local
-    ts_utc = F.col("ts_utc") if ts_utc is None else ts_utc
-    known = F.coalesce(parameter.isin(PARAMETERS), F.lit(False))
-    same_instant = local_time_denotes(ts_local, ts_utc)
-    return (
-        F.when(value.isNull(), F.lit("value_null"))
-        .when(F.isnan(value), F.lit("value_nan"))
-        .when(value < 0, F.lit("value_negative"))
-        .when(~known, F.lit("unknown_parameter"))
-        .when(~same_instant, F.lit("bad_local_time"))
-    )
+    known = ", ".join(f"'{p}'" for p in PARAMETERS)
+    return f"""CASE
+        WHEN {value} IS NULL THEN 'value_null'
+        WHEN isnan({value}) THEN 'value_nan'
+        WHEN {value} < 0 THEN 'value_negative'
+        WHEN NOT coalesce({parameter} IN ({known}), false) THEN 'unknown_parameter'
+        WHEN NOT {local_time_denotes_sql(ts_local, ts_utc)} THEN 'bad_local_time'
+    END"""
+
+
+def rejection_reason() -> Column:
+    """First failing validation test of a raw reading (see ``rejection_reason_sql``)."""
+    return F.expr(rejection_reason_sql())
 
 
 def with_reason(raw: DataFrame) -> DataFrame:

@@ -55,9 +55,10 @@ def daily_weather(weather_daily: DataFrame, weather_stations: DataFrame, centers
         weather_daily.where(F.col("time").between(F.lit(start), F.lit(end))), measures
     )
     joined = rows.join(cand, "wx_station_id", "inner")
-    rank = F.struct("distance_km", "wx_station_id")
-    picked = joined.groupBy("city", F.col("time").alias("date")).agg(
-        *[F.min_by(F.col(m), F.when(F.col(m).isNotNull(), rank)).alias(m) for m in measures]
-    )
+    picked = joined.groupBy("city", F.col("time").alias("date")).agg(*[
+        F.expr(f"min_by({m}, CASE WHEN {m} IS NOT NULL THEN struct(distance_km, wx_station_id) END)")
+        .alias(m)
+        for m in measures
+    ])
     cal = calendar_days(cand, start, end)
     return cal.join(picked, ["city", "date"], "left").select("city", "date", *measures)

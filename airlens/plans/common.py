@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.calendar import with_calendar
-from airlens.functions.labels import pollution_label
+from airlens.functions.labels import pollution_label_sql
 from airlens.operators import daily as daily_ops
 from airlens.operators import geo as geo_ops
 from airlens.operators import readings as readings_ops
@@ -33,7 +33,9 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
 
 
 def resolved_cities(t: Tables) -> DataFrame:
-    return geo_ops.resolve_city(t.cities, t.geocode_responses)
+    return t.derived(
+        "resolved_cities", lambda tt: geo_ops.resolve_city(tt.cities, tt.geocode_responses)
+    )
 
 
 def clean_readings(t: Tables) -> DataFrame:
@@ -62,9 +64,7 @@ def join_city_day(pollution: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def add_features(city_day: DataFrame) -> DataFrame:
-    return with_calendar(city_day).withColumn(
-        "is_pollution", pollution_label(F.col("pm10_mean"), F.col("pm25_mean"))
-    )
+    return with_calendar(city_day).withColumn("is_pollution", F.expr(pollution_label_sql()))
 
 
 def city_day_table(t: Tables) -> DataFrame:

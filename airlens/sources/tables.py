@@ -35,18 +35,37 @@ def read_wide(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the input tables of one folder."""
+    """Lazy accessor for the input tables of one folder.
+
+    Each table is read once per accessor, and derived tables a job uses
+    twice (such as the resolved city positions) are kept with
+    ``derived``, so one job builds each sub-plan once and Spark can reuse
+    its exchanges.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        if name in schemas.WIDE:
-            return read_wide(self.spark, self.base_dir, name)
-        return read_table(self.spark, self.base_dir, name)
+        frames = self.__dict__.setdefault("_frames", {})
+        if name not in frames:
+            if name in schemas.WIDE:
+                frames[name] = read_wide(self.spark, self.base_dir, name)
+            else:
+                frames[name] = read_table(self.spark, self.base_dir, name)
+        return frames[name]
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def derived(self, key: str, build) -> DataFrame:
+        """The DataFrame ``build(self)`` made once under ``key``."""
+        frames = self.__dict__.setdefault("_frames", {})
+        name = f"derived:{key}"
+        if name not in frames:
+            frames[name] = build(self)
+        return frames[name]
