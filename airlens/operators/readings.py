@@ -139,3 +139,30 @@ def dedup_summary(raw: DataFrame) -> DataFrame:
             "n_values",
         )
     )
+
+
+def station_uptime(clean: DataFrame) -> DataFrame:
+    """Per station, parameter and local month: readings, hours with a reading, and uptime.
+
+    Hours are whole UTC hours of ``ts_utc`` (zone independent); a month is
+    the calendar month of the reading's local date.  The distinct hours are
+    found with a first aggregation on (station, parameter, month, hour),
+    which combines map-side, so a station with a large share of all rows is
+    spread over many tasks before the per-month count.
+    """
+    hours = clean.select(
+        "station_id", "parameter",
+        F.year("local_date").cast("int").alias("year"),
+        F.month("local_date").cast("int").alias("month"),
+        F.floor(F.unix_seconds("ts_utc") / 3600).alias("_hour"),
+    ).groupBy("station_id", "parameter", "year", "month", "_hour").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_month = hours.groupBy("station_id", "parameter", "year", "month").agg(
+        F.sum("_n").cast("bigint").alias("n_readings"),
+        F.count(F.lit(1)).cast("bigint").alias("n_hours"),
+    )
+    days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    return per_month.withColumn("hours_in_month", (days * 24).cast("int")).withColumn(
+        "uptime", F.col("n_hours") / F.col("hours_in_month")
+    )
