@@ -50,3 +50,20 @@ def file_city(file_name: Column) -> Column:
     stem = F.regexp_replace(base, r"\.csv$", "")
     # url_decode also turns '+' into a space; protect literal plus signs first.
     return F.try_url_decode(F.regexp_replace(stem, r"\+", "%2B"))
+
+
+def scanned_file_name(metadata_file_name: Column) -> Column:
+    """The on-disk file name from ``_metadata.file_name``, which Spark gives URI-encoded."""
+    return F.try_url_decode(F.regexp_replace(metadata_file_name, r"\+", "%2B"))
+
+
+def compact_date(text: Column) -> Column:
+    """``ddMMyyyy`` text (such as 11072021) to a date; NULL when it does not parse."""
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "ddMMyyyy"))
+
+
+def local_day(instant: Column, timezone: Column) -> Column:
+    """Calendar day of an instant in an IANA zone, whatever the session time zone."""
+    wall = F.convert_timezone(F.lit("UTC"), timezone, F.to_timestamp_ntz(
+        F.date_format(F.from_utc_timestamp(instant, F.lit("UTC")), "yyyy-MM-dd HH:mm:ss")))
+    return F.to_date(wall)
