@@ -96,3 +96,13 @@ def test_results_do_not_depend_on_partitioning(spark, small):
         for lo, mid, hi in [(r[6], r[2], r[4]), (r[7], r[3], r[5])]:
             if mid is not None:
                 assert lo <= mid + 1e-9 and mid <= hi + 1e-9
+
+
+def test_long_table_pivots_to_the_wide_table(spark, small):
+    t = C.tables(spark, small)
+    tagged = C.city_pm_readings(t)
+    wide = rows(D.daily_stats_wide(tagged))
+    pivoted = rows(D.pivot_long_to_wide(D.daily_stats_long(tagged)))
+    assert_close_rows(pivoted, wide)
+    for r in D.daily_stats_long(tagged).collect():
+        assert r.min_value <= r.mean_value + 1e-9 and r.mean_value <= r.max_value + 1e-9
