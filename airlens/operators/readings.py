@@ -86,7 +86,7 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
+def latest_per_key(rows: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     """One row per reading key: latest received_at, then the largest value.
 
     Implemented as one aggregation on the key with ``max`` over a struct
@@ -99,19 +99,26 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     (unit, local_date, entity, latitude, longitude; NULL lowest), so a copy
     with a field filled beats one that lost it and reruns pick the same row.
     """
-    payload = [c for c in CLEAN_COLUMNS if c not in READING_KEY + ["received_at", "value"]]
+    payload = [c for c in columns if c not in READING_KEY + ["received_at", "value"]]
     best = F.max(F.struct("received_at", "value", *payload)).alias("best")
     return rows.repartition(*READING_KEY).groupBy(*READING_KEY).agg(best).select(
         *READING_KEY,
         F.col("best.value").alias("value"),
         *[F.col(f"best.{c}").alias(c) for c in payload],
         F.col("best.received_at").alias("received_at"),
-    ).select(*CLEAN_COLUMNS)
+    ).select(*columns)
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """Valid readings, one current row per (station_id, parameter, ts_utc)."""
-    return latest_per_key(valid_rows(raw))
+def clean_readings(raw: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
+    """Valid readings, one current row per (station_id, parameter, ts_utc).
+
+    ``columns`` (a subset of the clean layout, key and received_at always
+    included) limits what is carried through the shuffle; fields inside the
+    de-duplication struct cannot be pruned by the optimizer afterwards.
+    """
+    keep = [c for c in CLEAN_COLUMNS
+            if c in columns or c in READING_KEY or c in ("value", "received_at")]
+    return latest_per_key(valid_rows(raw).select(*keep), keep)
 
 
 def dedup_summary(raw: DataFrame) -> DataFrame:

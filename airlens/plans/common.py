@@ -38,12 +38,18 @@ def resolved_cities(t: Tables) -> DataFrame:
     )
 
 
-def clean_readings(t: Tables) -> DataFrame:
-    return readings_ops.clean_readings(t.readings)
+# Clean-reading columns the city-day statistics use.
+CITY_PM_COLUMNS = ["local_date", "entity", "latitude", "longitude"]
+
+
+def clean_readings(t: Tables, columns=None) -> DataFrame:
+    if columns is None:
+        return readings_ops.clean_readings(t.readings)
+    return readings_ops.clean_readings(t.readings, columns)
 
 
 def city_pm_readings(t: Tables, clean: DataFrame | None = None) -> DataFrame:
-    clean = clean_readings(t) if clean is None else clean
+    clean = clean_readings(t, CITY_PM_COLUMNS) if clean is None else clean
     return daily_ops.city_pm_readings(clean, resolved_cities(t), READINGS_RADIUS_KM)
 
 
