@@ -22,6 +22,7 @@ UTC = dt.timezone.utc
 
 def raw_reading(station, parameter, value, ts, local=None, entity="government",
                 lat=51.5, lon=-0.1, received=None):
+    # Readings built here are made up for the tests, including the malformed ones.
     ts = ts.replace(tzinfo=UTC)
     if local is None:
         local = ts.strftime("%Y-%m-%dT%H:%M:%S") + "+00:00"
@@ -383,3 +384,21 @@ def test_replace_cities_keeps_other_cities(spark, tmp_path):
     S.replace_cities(spark, _daily(spark, [("T", d(2021, 1, 2), 9.0)]), path)
     got = sorted((r.city, r.date.day) for r in S.read_store(spark, path).collect())
     assert got == [("T", 2), ("U", 1)]
+
+
+def test_pooled_auc_against_brute_force(spark):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    n = 400
+    y = rng.integers(0, 2, n)
+    score = np.round(np.clip(rng.normal(0.5 + 0.1 * y, 0.15), 0, 1), 3)  # ties on purpose
+    df = spark.createDataFrame([(float(s), int(l)) for s, l in zip(score, y)],
+                               "prob double, is_pollution int")
+    pos, neg = score[y == 1], score[y == 0]
+    brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (
+        len(pos) * len(neg))
+    exact = MT.roc_auc(df, group_cols=()).first()
+    assert exact.auc == pytest.approx(brute, abs=1e-12)
+    assert (exact.n_pos, exact.n_neg) == (len(pos), len(neg))
+    approx = MT.approx_roc_auc(df).first()
+    assert abs(approx.auc - brute) <= 0.01 and approx.n_pos == len(pos)
