@@ -112,3 +112,37 @@ def test_two_january_weekdays_encode_to_the_training_width(spark):
     assert dm.columns[3:] == M.DESIGN_FEATURES and len(M.DESIGN_FEATURES) == 13
     for r in dm.collect():
         assert all(r[f] == 0.0 for f in M.DESIGN_FEATURES[1:])
+
+
+def test_forecast_rows_score_the_two_days_after(spark):
+    from airlens.plans.modelling import forecast_rows
+    coefs = spark.createDataFrame(
+        [("A", t, (0.2 if t == "intercept" else -0.05 if t == "wspd" else 0.0), 10)
+         for t in ["intercept"] + M.DESIGN_FEATURES],
+        "city string, term string, coefficient double, n_rows bigint")
+    # Made-up weather rows around the forecast date.
+    weather = spark.createDataFrame(
+        [("A", dt.date(2021, 9, 28), 5.0), ("A", dt.date(2021, 9, 29), 10.0),
+         ("A", dt.date(2021, 9, 30), None), ("A", dt.date(2021, 10, 1), 3.0),
+         ("B", dt.date(2021, 9, 29), 4.0)],
+        "city string, date date, wspd double")
+    rows = forecast_rows(weather, coefs, dt.date(2021, 9, 28), 2).collect()
+    assert [(r.city, r.date) for r in rows] == [("A", dt.date(2021, 9, 29))]
+    p = 1 / (1 + np.exp(-(0.2 - 0.5)))
+    assert rows[0].prob == pytest.approx(p)
+    assert rows[0].message == (
+        f"On 2021-09-29 there is: {100 * p:.2f}% probability of dangerous pollution in A")
+
+
+def test_in_event_flag(spark):
+    from airlens.operators.analysis import in_event_flag
+    from airlens.sources import schemas
+    days = spark.createDataFrame(
+        [("A", dt.date(2021, 7, d)) for d in (1, 2, 3, 9)] + [("a", dt.date(2021, 7, 2))],
+        "city string, date date")
+    events = spark.createDataFrame(
+        [("A", "E", dt.date(2021, 7, 2), dt.date(2021, 7, 1), dt.date(2021, 7, 3)),
+         ("A", "F", dt.date(2021, 7, 9), dt.date(2021, 7, 10), dt.date(2021, 7, 8))],
+        schemas.CITY_EVENTS)
+    got = {(r.city, r.date.day): r.in_event for r in in_event_flag(days, events).collect()}
+    assert got == {("A", 1): 0.0, ("A", 2): 1.0, ("A", 3): 0.0, ("A", 9): 0.0, ("a", 2): 0.0}

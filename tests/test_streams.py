@@ -106,3 +106,25 @@ def test_long_table_pivots_to_the_wide_table(spark, small):
     assert_close_rows(pivoted, wide)
     for r in D.daily_stats_long(tagged).collect():
         assert r.min_value <= r.mean_value + 1e-9 and r.mean_value <= r.max_value + 1e-9
+
+
+def test_approx_percentiles_keep_the_rank_promise(spark, small):
+    import math
+
+    import numpy as np
+
+    from airlens.operators.quantiles import approx_percentiles
+    tagged = C.city_pm_readings(C.tables(spark, small))
+    est = {(r.city, r.parameter): r for r in
+           approx_percentiles(tagged, ["city", "parameter"], rank_error=0.01).collect()}
+    values = {}
+    for r in tagged.select("city", "parameter", "value").collect():
+        values.setdefault((r.city, r.parameter), []).append(r.value)
+    assert set(est) == set(values)
+    for key, vals in values.items():
+        vals = np.sort(vals)
+        n = len(vals)
+        assert est[key].n == n
+        for p, col in [(0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
+            ranks = np.nonzero(vals == getattr(est[key], col))[0] + 1
+            assert len(ranks) and np.min(np.abs(ranks - math.ceil(p * n))) <= 0.01 * n
