@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         current.selectExpr("b AS node", "b AS component").distinct())
 
 
-def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                compare: Callable[[pa.Table, pa.Table], pa.Table],
+                details: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected groups of nodes whose links are among those that share a bucket.
 
     ``index`` has BIGINT columns ``bucket`` and ``node``.  ``confirm`` takes
@@ -46,28 +49,34 @@ def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
     ``component`` for linked nodes.
 
     First every node is tried with the smallest node of each of its buckets,
-    which joins a group of near copies with few pairs.  What remains to be
-    tried is each pair of a bucket that lies in two different groups: nodes
-    outside the group of the bucket's smallest node, with all others there.  So
-    no link between groups is missed, and pairs within a group are not listed.
+    which joins most near copies with few pairs.  Nodes that this leaves outside
+    the largest group of their cluster (all that hang together by buckets) are
+    then compared with all others there, in blocks.  ``details`` adds a column
+    ``value`` to a table of nodes; ``compare`` gets the values
+    and groups of two blocks and returns the links, one for each node and group
+    at most.  So no link between groups is missed, and no list of all pairs is
+    ever made.
     """
     shared = (index.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
               .where("head < tail").select("bucket", "head"))
-    members = saved(index.join(shared, "bucket"), "buckets")
-    links = confirm(members.where("node <> head").selectExpr("head AS a", "node AS b").distinct())
-    groups = saved(connected_components(links), "groups")
-
-    named = (members.join(groups, "node", "left")
-             .selectExpr("bucket", "head", "node", "coalesce(component, node) AS own"))
-    heads = groups.selectExpr("node AS head", "component AS main")
-    named = saved(named.join(heads, "head", "left")
-                  .selectExpr("bucket", "head", "node", "own", "coalesce(main, head) AS main"),
-                  "buckets")
-    apart = named.where("own <> main").selectExpr("bucket", "node AS a", "own AS own_a")
-    rest = (apart.join(named.where("node <> head"), "bucket")
-            .where("own_a <> own AND (own = main OR a < node)")
-            .selectExpr("least(a, node) AS a", "greatest(a, node) AS b").distinct())
-    more = saved(confirm(rest), "edges")
-    if more.isEmpty():
+    tried = saved(index.join(shared, "bucket").where("node <> head")
+                  .selectExpr("head AS a", "node AS b").distinct(), "tried")
+    groups = saved(connected_components(confirm(tried)), "groups")
+    clusters = connected_components(tried).withColumnRenamed("component", "cluster")
+    named = saved(clusters.join(groups, "node", "left")
+                  .selectExpr("cluster", "node", "coalesce(component, node) AS own"), "clusters")
+    sizes = named.groupBy("cluster", "own").count().groupBy("cluster").agg(
+        F.sum("count").alias("n"), F.max(F.struct("count", "own")).alias("top"))
+    # In a cluster of two, the only pair has been tried.
+    open_ = saved(sizes.where("n > 2 AND n > top.count")
+                  .selectExpr("cluster", "top.own AS main", "CAST(ceil(n / 1024) AS INT) AS parts"), "open")
+    if open_.isEmpty():
         return groups
+    nodes = saved(details(named.join(open_, "cluster")), "compared")
+    part, every = "CAST(pmod(xxhash64(node), parts) AS INT)", "explode(sequence(0, parts - 1))"
+    columns = ("cluster", "q", "r", "node", "own", "value")
+    left = nodes.where("own <> main").withColumn("q", F.expr(part)).withColumn("r", F.expr(every)).select(*columns)
+    right = nodes.withColumn("r", F.expr(part)).withColumn("q", F.expr(every)).select(*columns).toDF(*columns)
+    keys = ("cluster", "q", "r")
+    more = saved(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a LONG, b LONG"), "edges")
     return connected_components(groups.selectExpr("node AS a", "component AS b").union(more))

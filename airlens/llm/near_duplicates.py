@@ -12,7 +12,7 @@ none.  Pairs that share a key are confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +92,31 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done = end
 
 
+def _overlaps(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Links between two blocks of shingle sets, found through an index of the second block."""
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [np.empty((2, 0), np.int64)]
+        if left.num_rows and right.num_rows:
+            sets = right["value"].combine_chunks()
+            sizes = sets.value_lengths().to_numpy()
+            flat = sets.flatten().to_numpy()
+            order = np.argsort(flat, kind="stable")
+            flat, holder = flat[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+            nodes, groups = right["node"].to_numpy(), right["own"].to_numpy()
+            for node, own, row in zip(left["node"].to_pylist(), left["own"].to_pylist(), left["value"]):
+                row = row.values.to_numpy()
+                first, last = np.searchsorted(flat, row), np.searchsorted(flat, row, "right")
+                hits = last - first
+                at = np.arange(hits.sum()) + np.repeat(first - np.cumsum(hits) + hits, hits)
+                both = np.bincount(holder[at], minlength=len(sizes))
+                linked = np.flatnonzero((100 * both >= percent * (len(row) + sizes - both)) & (groups != own))
+                linked = linked[np.unique(groups[linked], return_index=True)[1]]
+                found.append(np.stack([np.full(len(linked), node), nodes[linked]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+    return compare
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of documents whose sets overlap by at least ``percent`` of their union.
 
@@ -119,20 +144,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     index = single.select(F.explode("keys").alias("bucket"), F.col("doc_id").alias("node"))
     sizes = single.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
 
+    def with_sets(nodes: DataFrame, key: str) -> DataFrame:
+        wanted = saved(nodes.select(F.col(key).alias("doc_id")).distinct(), "wanted")
+        sets = (texts.join(sent_whole(wanted, 8), "doc_id", "left_semi")
+                .mapInArrow(_sets, "doc_id LONG, shingles ARRAY<LONG>"))
+        return nodes.join(sets.toDF(key, "value"), key)
+
     def confirm(pairs: DataFrame) -> DataFrame:
         a, b = sizes.toDF("a", "n_a"), sizes.toDF("b", "n_b")
         pairs = saved(pairs.join(a, "a").join(b, "b")
-                      .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-                      .select("a", "b", "n_a", "n_b"), "pairs")
-        wanted = saved(pairs.selectExpr("a AS doc_id").union(pairs.selectExpr("b AS doc_id")).distinct(), "wanted")
-        sets = saved(texts.join(sent_whole(wanted, 8), "doc_id", "left_semi")
-                     .mapInArrow(_sets, "doc_id LONG, shingles ARRAY<LONG>"), "sets")
+                      .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b"), "pairs")
+        sets = saved(with_sets(pairs.selectExpr("a AS node").union(pairs.select("b")).distinct(), "node"), "sets")
         return (pairs.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
                 .withColumn("both", F.size(F.array_intersect("s_a", "s_b")).cast("long"))
                 .where(f"100 * both >= {percent} * (size(s_a) + size(s_b) - both)")
                 .select("a", "b"))
 
-    groups = link_groups(index, confirm)
+    groups = link_groups(index, confirm, _overlaps(percent), lambda nodes: with_sets(nodes, "node"))
     # Only a repeated doc_id can be a copy of two documents, or a copy and linked itself.
     joints = (copies.groupBy("b").count().where("count > 1").select("b")
               .union(copies.select("b").join(groups.selectExpr("node AS b"), "b", "left_semi")))
