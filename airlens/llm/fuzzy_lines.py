@@ -1,9 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
 Lines are compared as sequences of words, without regard to spacing, ASCII
-punctuation and the case of A-Z.  Each line gets a SimHash of its words, 252 bits in nine blocks.  Lines
-that share a block are candidates; this covers every pair whose fingerprints
-differ in at most eight bits.  Candidates are confirmed by edit distance, and the
+punctuation and the case of A-Z.  Each line gets a SimHash of its words, 252 bits in nine blocks; lines whose fingerprints differ in
+at most eight bits share a block.  A line is compared, by edit distance, with the
+first line (by hash) of each block value it has, not with every line there.  The
 first line of each connected group stays.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .linking import link_groups
+from .linking import connected_components, pairs_to_try
 from .tables import saved, sent_whole
 from .words import blocks, mix, word_hashes
 
@@ -107,64 +107,6 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["key", "words"])
 
 
-def _within(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` edits turn ``a`` into ``b``.
-
-    For each number of edits and each shift between the two it keeps the furthest
-    place reached, so near copies take few steps.
-    """
-    reach = {0: 0}
-    for edits in range(most + 1):
-        after: dict[int, int] = {}
-        for shift, i in reach.items():
-            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
-                i += 1
-            if i >= len(a) and i + shift >= len(b):
-                return True
-            for to, at in ((shift, i + 1), (shift + 1, i), (shift - 1, i + 1)):
-                if at <= len(a) and at + to <= len(b) and abs(len(b) - len(a) - to) < most - edits + 1:
-                    after[to] = max(after.get(to, 0), at)
-        reach = after
-    return False
-
-
-def _letters(line: str) -> np.ndarray:
-    return np.unique(np.frombuffer(line.encode("utf-32-le"), np.uint32))
-
-
-def _near(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Links between two blocks of lines.
-
-    Each edit removes one distinct word at most, so only lines that share enough
-    of them, counted through an index, are aligned.
-    """
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        links = []
-        lines = right["value"].to_pylist() if left.num_rows else []
-        if lines:
-            nodes, groups = right["node"].to_numpy(), right["own"].to_numpy()
-            size = np.array([len(x) for x in lines])
-            letters = [_letters(x) for x in lines]
-            holder = np.repeat(np.arange(len(lines)), [len(x) for x in letters])
-            flat = np.concatenate(letters)
-            order = np.argsort(flat, kind="stable")
-            flat, holder = flat[order], holder[order]
-            for node, own, words in zip(*(left[c].to_pylist() for c in ("node", "own", "value"))):
-                mine = _letters(words)
-                first, last = np.searchsorted(flat, mine), np.searchsorted(flat, mine, "right")
-                shared = np.bincount(np.concatenate([holder[a:b] for a, b in zip(first, last)]), minlength=len(lines))
-                most = np.maximum(size, len(words)) * (100 - percent) // 100
-                near = (groups != own) & (len(mine) - shared <= most) & (np.abs(size - len(words)) <= most)
-                done = set()
-                for i in np.flatnonzero(near).tolist():
-                    if groups[i] not in done and _within(words, lines[i], int(most[i])):
-                        links.append((node, nodes[i]))
-                        done.add(groups[i])
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-    return compare
-
-
 def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
@@ -205,7 +147,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         return (pairs.join(told.toDF("a", "w_a"), "a").join(told.toDF("b", "w_b"), "b")
                 .where(f"levenshtein(w_a, w_b, {most}) >= 0").select("a", "b"))
 
-    groups = link_groups(index, confirm, _near(percent), spelt)
+    groups = connected_components(confirm(pairs_to_try(index)))
     named = firsts.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "at", "last", F.coalesce("component", "key").alias("component"))
     heads = named.groupBy("component").agg(F.min("at").alias("head"), F.max("last").alias("tail"))

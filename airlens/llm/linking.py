@@ -39,6 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         current.selectExpr("b AS node", "b AS component").distinct())
 
 
+def pairs_to_try(index: DataFrame) -> DataFrame:
+    """Each node of ``index`` (``bucket``, ``node``) with the smallest node of each of its buckets."""
+    shared = (index.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
+              .where("head < tail").select("bucket", "head"))
+    return saved(index.join(shared, "bucket").where("node <> head")
+                 .selectExpr("head AS a", "node AS b").distinct(), "tried")
+
+
 def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
                 compare: Callable[[pa.Table, pa.Table], pa.Table],
                 details: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -57,10 +65,7 @@ def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     at most.  So no link between groups is missed, and no list of all pairs is
     ever made.
     """
-    shared = (index.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
-              .where("head < tail").select("bucket", "head"))
-    tried = saved(index.join(shared, "bucket").where("node <> head")
-                  .selectExpr("head AS a", "node AS b").distinct(), "tried")
+    tried = pairs_to_try(index)
     groups = saved(connected_components(confirm(tried)), "groups")
     clusters = connected_components(tried).withColumnRenamed("component", "cluster")
     named = saved(clusters.join(groups, "node", "left")
