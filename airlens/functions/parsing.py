@@ -45,11 +45,14 @@ def iso_date(text: Column) -> Column:
 
 
 def file_city(file_name: Column) -> Column:
-    """City name from a stored file path: last segment, no ``.csv``, %XX decoded as UTF-8."""
+    """City name from a stored file path: last segment, no ``.csv``, %XX decoded as UTF-8.
+
+    A name that is not validly encoded is taken as it stands.
+    """
     base = F.regexp_extract(file_name, r"([^/]*)$", 1)
     stem = F.regexp_replace(base, r"\.csv$", "")
     # url_decode also turns '+' into a space; protect literal plus signs first.
-    return F.try_url_decode(F.regexp_replace(stem, r"\+", "%2B"))
+    return F.coalesce(F.try_url_decode(F.regexp_replace(stem, r"\+", "%2B")), stem)
 
 
 def scanned_file_name(metadata_file_name: Column) -> Column:

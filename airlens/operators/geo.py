@@ -43,7 +43,7 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 _PICK_CANDIDATE = """
 CASE WHEN size(filter(results, c -> c.country_code = country_code)) > 0 THEN
   aggregate(
-    slice(filter(results, c -> c.country_code = country_code), 2, 1000000),
+    slice(filter(results, c -> c.country_code = country_code), 2, size(results)),
     filter(results, c -> c.country_code = country_code)[0],
     (best, c) -> IF(coalesce(c.population, 0) > coalesce(best.population, 0), c, best))
 END"""

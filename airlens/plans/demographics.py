@@ -6,19 +6,23 @@ unpivot is a narrow projection, and the place map is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.plans import common as C
 
 
+def place_columns(wide: DataFrame) -> list[Column]:
+    """All columns but ``year``; a place's name may hold any character."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in wide.columns if c != "year"]
+
+
 def wide_to_long(wide: DataFrame, places: DataFrame, value: str) -> DataFrame:
     """One row per year, place column and matching map row; NULL cells skipped.
 
     A place absent from the map keeps one row with NULL city and kind.
     """
-    cols = [c for c in wide.columns if c != "year"]
-    long = wide.unpivot(["year"], cols, "place", value).where(F.col(value).isNotNull())
+    long = wide.unpivot(["year"], place_columns(wide), "place", value).where(F.col(value).isNotNull())
     mapping = places.select("place", "city", "kind")
     return long.join(mapping, "place", "left").select(
         "year", "place", "city", "kind", value
@@ -59,9 +63,8 @@ def latest_years(spark: SparkSession, base_dir: str, n_years: int = 3) -> DataFr
     """Population of every place for the ``n_years`` most recent years, whatever the row order."""
     pop = C.tables(spark, base_dir).population
     top = pop.select("year").distinct().orderBy(F.desc("year")).limit(n_years)
-    cols = [c for c in pop.columns if c != "year"]
     long = pop.join(F.broadcast(top), "year", "left_semi").unpivot(
-        ["year"], cols, "place", "population"
+        ["year"], place_columns(pop), "place", "population"
     )
     return long.where(F.col("population").isNotNull()).select(
         "year", "place", F.col("population").cast("bigint").alias("population")

@@ -35,8 +35,8 @@ def _fit_logit(t) -> tuple[DataFrame, DataFrame]:
 
 
 def save_models(spark: SparkSession, coefs: DataFrame, path: str) -> DataFrame:
-    """Write fitted coefficients (one small file) and read them back for scoring."""
-    coefs.coalesce(1).write.mode("overwrite").parquet(path)
+    """Write fitted coefficients and read them back for scoring."""
+    coefs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

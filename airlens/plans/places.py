@@ -27,7 +27,7 @@ def resolve_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = C.tables(spark, base_dir)
     root = run_dir(spark, "resolve_city")
-    G.unresolved_cities(t.cities, t.geocode_responses).coalesce(1).write.mode(
+    G.unresolved_cities(t.cities, t.geocode_responses).write.mode(
         "overwrite"
     ).parquet(f"{root}/rejects")
     return G.resolve_city(t.cities, t.geocode_responses)

@@ -9,7 +9,6 @@ actual sizes at run time.  That size check needs no extra job.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,20 +45,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local or Hadoop)."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """True when ``path`` exists, as Spark itself would resolve it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
