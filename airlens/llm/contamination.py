@@ -27,7 +27,7 @@ RADIUS = 23
 _BITS = np.arange(64, dtype=np.uint64)
 _BYTES = np.arange(8) * 256
 _ERRORS = np.array([m for m in range(256) if m.bit_count() <= RADIUS // 8])
-_SPAN = 1 << 14
+_SPAN = 1 << 12
 _HITS = "doc_id LONG, item_id LONG, first_word LONG, n_words LONG, similarity DOUBLE"
 
 

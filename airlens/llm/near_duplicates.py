@@ -39,12 +39,6 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
 
 
-def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    for _, _, data, offsets in blocks(texts):
-        for row in row_shingles(*word_hashes(data, offsets)):
-            yield _distinct(row)
-
-
 def _signature(shingles: np.ndarray) -> np.ndarray:
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(SYMBOLS, 0xFFFFFFFF, np.uint32)
@@ -64,20 +58,15 @@ def _index_keys(signatures: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sums, signatures = [], [], []
-        for row in _shingle_sets(batch.column("text")):
-            sizes.append(len(row))
-            sums.append((row.sum(dtype=np.uint64), mix(row).sum(dtype=np.uint64)))
-            signatures.append(_signature(row))
-        if not sizes:
-            continue
-        sums = np.array(sums, np.uint64).view(np.int64)
-        keys = _index_keys(np.array(signatures)).view(np.int64)
-        ends = np.arange(len(sizes) + 1, dtype=np.int32) * keys.shape[1]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums[:, 0].copy()),
-             pa.array(sums[:, 1].copy()), pa.ListArray.from_arrays(ends, keys.ravel())],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+        for first, end, data, offsets in blocks(batch.column("text")):
+            rows = [_distinct(r) for r in row_shingles(*word_hashes(data, offsets))]
+            sums = np.array([(r.sum(dtype=np.uint64), mix(r).sum(dtype=np.uint64)) for r in rows]).view(np.int64)
+            keys = _index_keys(np.array([_signature(r) for r in rows])).view(np.int64)
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * keys.shape[1]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(first, end - first), pa.array(map(len, rows), pa.int64()),
+                 pa.array(sums[:, 0].copy()), pa.array(sums[:, 1].copy()), pa.ListArray.from_arrays(ends, keys.ravel())],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

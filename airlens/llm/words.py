@@ -16,7 +16,7 @@ SHINGLE = 5
 
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 18
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 1 << 20
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -37,7 +37,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Row ranges of about 8 MB of text: first row, end row, bytes, row offsets.
+    """Row ranges of about 1 MB of text: first row, end row, bytes, row offsets.
 
     Nulls count as empty texts.  A longer text is a block of its own.
     """
