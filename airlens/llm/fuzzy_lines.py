@@ -1,10 +1,10 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
 Lines are compared as sequences of words, without regard to spacing, ASCII
-punctuation and the case of A-Z.  Each line gets a SimHash of its words, 252 bits in nine blocks; lines whose fingerprints differ in
-at most eight bits share a block.  A line is compared, by edit distance, with the
-first line (by hash) of each block value it has, not with every line there.  The
-first line of each connected group stays.
+punctuation and the case of A-Z.  Nearly equal lines are found by pigeonhole
+blocks: a line's words are dealt into more groups than the allowed edits can
+touch, so two linked lines agree in a whole group.  Lines that share a group are
+compared by edit distance, and the first line of each connected set stays.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .linking import connected_components, pairs_to_try
+from .linking import link_groups
 from .tables import saved, sent_whole
 from .words import blocks, mix, word_hashes
 
-BLOCKS, BLOCK_BITS = 9, 28
+#: Groups with fewer words are no evidence of likeness and are not indexed.
+LEAST_GROUP = 2
 
-_LANES = np.uint64(0x0101010101010101)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = "doc_id LONG, text_key LONG, line INT, key LONG, n_words INT"
 
@@ -51,46 +51,81 @@ def _line_rows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         yield first + row[full], number[full], hashes, ranges, keys
 
 
-def _fingerprints(hashes: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    """SimHash of each range of words, as rows of 256 bits.
+def _half_blocks(hashes: np.ndarray, ranges: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Hashes of the first and the last half of lines, as cut for a partner of ``longer`` words.
 
-    Eight one-byte counters share a 64-bit number; parts of 255 words can't overflow them.
+    A single edit leaves one half of the longer line whole.
     """
+    first, end = ranges[:-1], ranges[1:]
+    sizes = end - first
+    place = np.arange(len(hashes)) - np.repeat(first, sizes)
+    ahead = np.append(np.uint64(0), np.cumsum(mix(hashes + place.astype(np.uint64) * _STEP)))
+    place = np.repeat(sizes, sizes) - place
+    behind = np.append(np.uint64(0), np.cumsum(mix(hashes - place.astype(np.uint64) * _STEP)))
+    half = longer // 2
+    told = np.stack([ahead[first + half] - ahead[first], behind[end] - behind[end - longer + half]], axis=1)
+    return mix(told + longer[:, None].astype(np.uint64))
+
+
+def _group_blocks(hashes: np.ndarray, ranges: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of each of the ``2 * edits + 1`` groups into which a line's words are dealt.
+
+    An edit takes a word from one group and adds one to another at most.
+    """
+    n_groups = 2 * edits + 1
+    line = np.repeat(np.arange(len(edits)), np.diff(ranges))
+    group = (mix(hashes + _STEP) >> np.uint64(33)).astype(np.int64) % n_groups[line]
+    at = (np.cumsum(n_groups) - n_groups)[line] + group
+    told = np.zeros(n_groups.sum(), np.uint64)
+    np.add.at(told, at, mix(hashes))
+    full = np.bincount(at, minlength=len(told)) >= LEAST_GROUP
+    owner = np.repeat(np.arange(len(edits)), n_groups)
+    place = np.arange(len(told)) - np.repeat(np.cumsum(n_groups) - n_groups, n_groups)
+    told = mix(told + (place * 65536 + n_groups[owner]).astype(np.uint64) * _STEP)
+    return owner[full], told[full]
+
+
+def _rounded(edits: np.ndarray) -> np.ndarray:
+    """``edits`` rounded up to one of four to eight steps for each doubling."""
+    step = 1 << np.maximum(np.log2(np.maximum(edits, 1)).astype(np.int64) - 2, 0)
+    return -(-edits // step) * step
+
+
+def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of all blocks under which lines may meet a partner of their length or longer."""
     sizes = np.diff(ranges)
-    parts = -(-sizes // 255)
-    owner = np.repeat(np.arange(len(sizes)), parts)
-    first = np.cumsum(parts) - parts
-    starts = ranges[owner] + 255 * (np.arange(len(owner)) - first[owner])
-    bits = np.empty((len(sizes), 256), bool)
-    for k in range(4):
-        h = mix(hashes + np.uint64(k + 1))
-        for shift in range(8):
-            ones = np.add.reduceat(h >> np.uint64(shift) & _LANES, starts).view(np.uint8).reshape(-1, 8)
-            if len(owner) > len(sizes):
-                ones = np.add.reduceat(ones, first, axis=0, dtype=np.int64)
-            bits[:, k * 64 + shift * 8:k * 64 + shift * 8 + 8] = 2 * ones.astype(np.int64) > sizes[:, None]
-    return bits
-
-
-def _describe(least_words: int) -> Callable:
-    """Position and key of each line; fingerprint blocks of those of ``least_words`` or more."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+
+    def part(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return hashes[np.repeat(chosen, sizes)], np.append(0, np.cumsum(sizes[chosen]))
+
+    for more in (0, 1):
+        chosen = (sizes + more) * (100 - percent) // 100 == 1
+        if chosen.any():
+            told = _half_blocks(*part(chosen), sizes[chosen] + more)
+            found.append((np.repeat(np.flatnonzero(chosen), 2), told.ravel()))
+    edits = _rounded(np.maximum(sizes * (100 - percent) // 100, 2))
+    most = sizes * 100 // percent * (100 - percent) // 100
+    while (chosen := (edits <= _rounded(most)) & (most > 1)).any():
+        line, told = _group_blocks(*part(chosen), edits[chosen])
+        found.append((np.flatnonzero(chosen)[line], told))
+        edits = _rounded(edits + 1)
+    line, told = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(line, kind="stable")
+    return line[order], told[order]
+
+
+def _describe(percent: int) -> Callable:
+    """Position, key and blocks of each line."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = 1 << np.arange(BLOCK_BITS, dtype=np.int64)
         for batch in batches:
             for row, number, hashes, ranges, keys in _line_rows(batch.column("text")):
-                sizes = np.diff(ranges)
-                long = sizes >= least_words
-                chosen = np.repeat(long, sizes)
-                ends = np.append(0, np.cumsum(np.where(long, BLOCKS, 0))).astype(np.int32)
-                found = np.empty(0, np.int64)
-                if long.any():
-                    bits = _fingerprints(hashes[chosen], np.append(0, np.cumsum(sizes[long])))
-                    blocks_ = bits[:, :BLOCKS * BLOCK_BITS].reshape(-1, BLOCKS, BLOCK_BITS) @ weights
-                    found = (blocks_ + (np.arange(BLOCKS) << BLOCK_BITS)).ravel()
+                line, told = _blocks(hashes, ranges, percent)
+                ends = np.searchsorted(line, np.arange(len(keys) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(row), batch.column("text_key").take(row),
-                     pa.array(number, pa.int32()), pa.array(keys.view(np.int64)), pa.array(sizes, pa.int32()),
-                     pa.ListArray.from_arrays(ends, found)],
+                     pa.array(number, pa.int32()), pa.array(keys.view(np.int64)),
+                     pa.array(np.diff(ranges), pa.int32()), pa.ListArray.from_arrays(ends, told.view(np.int64))],
                     names=["doc_id", "text_key", "line", "key", "n_words", "blocks"])
     return describe
 
@@ -107,6 +142,63 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["key", "words"])
 
 
+def _edit_distance(a: str, b: str) -> int:
+    """Levenshtein distance; each row of the table is held as the bits of two numbers."""
+    at: dict[str, int] = {}
+    for i, letter in enumerate(a):
+        at[letter] = at.get(letter, 0) | 1 << i
+    every, last, distance = (1 << len(a)) - 1, 1 << len(a) >> 1, len(a)
+    up, down = every, 0
+    for letter in b:
+        same = at.get(letter, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | ~(across | up) & every, up & across
+        distance += bool(more & last) - bool(less & last)
+        more, less = more << 1 | 1, less << 1
+        up, down = (less | ~(same | down | more)) & every, more & (same | down) & every
+    return distance
+
+
+def _bags(lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and code of every word; the repeats of a word in its line have codes of their own."""
+    told = lines.to_pylist()
+    line = np.repeat(np.arange(len(told)), [len(t) for t in told])
+    code = line << 32 | np.frombuffer("".join(told).encode("utf-32-le"), "<u4").astype(np.int64)
+    code.sort()
+    repeat = np.arange(len(code)) - np.searchsorted(code, code)
+    return line, (code & 0xFFFFFFFF) | repeat << 32
+
+
+def _likeness(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Links between two blocks of lines; edit distances are taken only where enough words are shared."""
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if left.num_rows and right.num_rows:
+            holder, codes = _bags(right["value"])
+            order = np.argsort(codes, kind="stable")
+            holder, codes = holder[order], codes[order]
+            theirs, groups = right["value"].to_pylist(), right["own"].to_numpy()
+            sizes, nodes = np.array([len(t) for t in theirs]), right["node"].to_pylist()
+            line, mine = _bags(left["value"])
+            ends = np.searchsorted(line, np.arange(left.num_rows + 1))
+            for i, (node, own, text) in enumerate(zip(*(left[c].to_pylist() for c in ("node", "own", "value")))):
+                row = mine[ends[i]:ends[i + 1]]
+                first, last = np.searchsorted(codes, row), np.searchsorted(codes, row, "right")
+                hits = last - first
+                at = np.arange(hits.sum()) + np.repeat(first - np.cumsum(hits) + hits, hits)
+                longer = np.maximum(sizes, len(text))
+                most = longer * (100 - percent) // 100
+                near = (longer - np.bincount(holder[at], minlength=len(sizes)) <= most) & (groups != own)
+                linked = set()
+                for j in np.flatnonzero(near).tolist():
+                    if groups[j] not in linked and _edit_distance(text, theirs[j]) <= most[j]:
+                        linked.add(groups[j])
+                        found.append((node, nodes[j]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                         "b": pa.array([b for _, b in found], pa.int64())})
+    return compare
+
+
 def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
@@ -116,13 +208,16 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     number stays; the others are returned as ``doc_id``, ``text_key`` (a hash of
     the text), ``line`` (from 0), ``first_doc`` and ``first_line``.
 
+    Linked lines of under 20 words, at 90 percent, always share a block.  A longer pair
+    is missed only if every group that the edits left whole has fewer than
+    ``LEAST_GROUP`` words: at worst, with two edits in 20 words, one pair in fifty.
+
     Lines without words and rows without ``doc_id`` take no part.  Rows with equal
     ``doc_id`` and text are one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                         "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    least = -(-100 // (100 - percent))
-    lines = saved(texts.mapInArrow(_describe(least), f"{_WORDS}, blocks ARRAY<LONG>"), "lines")
+    lines = saved(texts.mapInArrow(_describe(percent), f"{_WORDS}, blocks ARRAY<LONG>"), "lines")
     place = F.struct("doc_id", "line", "text_key")
     firsts = saved(lines.groupBy("key", "n_words").agg(
         F.min(place).alias("at"), F.max(place).alias("last")), "distinct-lines")
@@ -147,7 +242,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         return (pairs.join(told.toDF("a", "w_a"), "a").join(told.toDF("b", "w_b"), "b")
                 .where(f"levenshtein(w_a, w_b, {most}) >= 0").select("a", "b"))
 
-    groups = connected_components(confirm(pairs_to_try(index)))
+    groups = link_groups(index, confirm, _likeness(percent), spelt, by_bucket=True)
     named = firsts.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "at", "last", F.coalesce("component", "key").alias("component"))
     heads = named.groupBy("component").agg(F.min("at").alias("head"), F.max("last").alias("tail"))

@@ -49,7 +49,7 @@ def pairs_to_try(index: DataFrame) -> DataFrame:
 
 def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
                 compare: Callable[[pa.Table, pa.Table], pa.Table],
-                details: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                details: Callable[[DataFrame], DataFrame], by_bucket: bool = False) -> DataFrame:
     """Connected groups of nodes whose links are among those that share a bucket.
 
     ``index`` has BIGINT columns ``bucket`` and ``node``.  ``confirm`` takes
@@ -63,11 +63,17 @@ def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     ``value`` to a table of nodes; ``compare`` gets the values
     and groups of two blocks and returns the links, one for each node and group
     at most.  So no link between groups is missed, and no list of all pairs is
-    ever made.
+    ever made.  With ``by_bucket`` each bucket is a cluster of its own, which suits
+    buckets that often hold unlike nodes.
     """
     tried = pairs_to_try(index)
     groups = saved(connected_components(confirm(tried)), "groups")
-    clusters = connected_components(tried).withColumnRenamed("component", "cluster")
+    if by_bucket:
+        shared = index.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
+        clusters = (index.join(shared.where("head < tail"), "bucket")
+                    .selectExpr("bucket AS cluster", "node").distinct())
+    else:
+        clusters = connected_components(tried).withColumnRenamed("component", "cluster")
     named = saved(clusters.join(groups, "node", "left")
                   .selectExpr("cluster", "node", "coalesce(component, node) AS own"), "clusters")
     sizes = named.groupBy("cluster", "own").count().groupBy("cluster").agg(

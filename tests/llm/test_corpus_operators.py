@@ -113,6 +113,36 @@ def test_repeated_lines_go(spark):
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "other", 3: "", 4: None, None: "short"}
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_repeated_lines_match_all_pairs(spark):
+    r = random.Random(3)
+    lines = [prose(i, n) for i, n in enumerate([9, 10, 12, 19, 30, 45])]
+    for i in range(60):  # chains of copies, each one edit away from an earlier line
+        words = r.choice(lines).split()
+        at = r.randrange(len(words))
+        words[at:at + r.randrange(2)] = [f"new{i}"] * r.randrange(2)
+        lines.append(" ".join(words))
+    split = [x.split() for x in lines]
+    first = list(range(len(lines)))
+    for _ in range(8):
+        for i, a in enumerate(split):
+            for j, b in enumerate(split[:i]):
+                if first[i] != first[j] and edits(a, b) <= max(len(a), len(b)) // 10:
+                    first[i] = first[j] = min(first[i], first[j])
+    got = fuzzy_lines.repeated_lines(docs(spark, list(enumerate(lines)))).collect()
+    assert {x.doc_id: x.first_doc for x in got} == {i: f for i, f in enumerate(first) if i != f}
+    assert all(fuzzy_lines._edit_distance(a, b) == edits(a, b) for a in lines[:9] for b in lines[:9])
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, " ".join((["red", "blue"] if i % 4 else ["sol", "mar"]) * 20)) for i in range(80)] + [(90, None)]
     labelled = spark.createDataFrame([(i, "a" if i % 4 else "b") for i in range(80)], "doc_id long, domain string")
