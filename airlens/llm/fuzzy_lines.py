@@ -22,6 +22,8 @@ from .words import blocks, mix, word_hashes
 
 #: Groups with fewer words are no evidence of likeness and are not indexed.
 LEAST_GROUP = 2
+#: Groups indexed of a long line.  Edits leave over a third of the groups whole.
+MOST_GROUPS = 8
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = "doc_id LONG, text_key LONG, line INT, key LONG, n_words INT"
@@ -68,7 +70,7 @@ def _half_blocks(hashes: np.ndarray, ranges: np.ndarray, longer: np.ndarray) ->
 
 
 def _group_blocks(hashes: np.ndarray, ranges: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Line and hash of each of the ``2 * edits + 1`` groups into which a line's words are dealt.
+    """Line and hash of the first of ``2 * edits + 1`` groups into which a line's words are dealt.
 
     An edit takes a word from one group and adds one to another at most.
     """
@@ -81,6 +83,7 @@ def _group_blocks(hashes: np.ndarray, ranges: np.ndarray, edits: np.ndarray) ->
     full = np.bincount(at, minlength=len(told)) >= LEAST_GROUP
     owner = np.repeat(np.arange(len(edits)), n_groups)
     place = np.arange(len(told)) - np.repeat(np.cumsum(n_groups) - n_groups, n_groups)
+    full &= place < MOST_GROUPS
     told = mix(told + (place * 65536 + n_groups[owner]).astype(np.uint64) * _STEP)
     return owner[full], told[full]
 
@@ -116,11 +119,14 @@ def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.nd
 
 
 def _describe(percent: int) -> Callable:
-    """Position, key and blocks of each line."""
+    """Position and key of each line; blocks of those that no equal line close before it has."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number, hashes, ranges, keys in _line_rows(batch.column("text")):
                 line, told = _blocks(hashes, ranges, percent)
+                new = np.zeros(len(keys), bool)
+                new[np.unique(keys, return_index=True)[1]] = True
+                line, told = line[new[line]], told[new[line]]
                 ends = np.searchsorted(line, np.arange(len(keys) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(row), batch.column("text_key").take(row),
@@ -209,8 +215,8 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     the text), ``line`` (from 0), ``first_doc`` and ``first_line``.
 
     Linked lines of under 20 words, at 90 percent, always share a block.  A longer pair
-    is missed only if every group that the edits left whole has fewer than
-    ``LEAST_GROUP`` words: at worst, with two edits in 20 words, one pair in fifty.
+    is missed if no indexed group of ``LEAST_GROUP`` words or more stays whole: about
+    one pair in forty at the most edits allowed, and far fewer below that.
 
     Lines without words and rows without ``doc_id`` take no part.  Rows with equal
     ``doc_id`` and text are one document.
