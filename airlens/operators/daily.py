@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from airlens.functions.labels import pollution_label_sql
 from airlens.operators.geo import within_radius
 from airlens.sources.schemas import DAILY_POLLUTION_COLUMNS, POLLUTANTS
 
@@ -114,3 +115,21 @@ def moving_average(daily: DataFrame, days: int = 30, value: str = "pm10_mean",
 def pollution_bands(daily: DataFrame, band_col) -> DataFrame:
     """City-days per PM10 band (NULL band included)."""
     return daily.groupBy("city", band_col.alias("band")).agg(F.count(F.lit(1)).alias("n_days"))
+
+
+def pollution_episodes(daily: DataFrame) -> DataFrame:
+    """Longest runs of consecutive polluted days per city, with length and peaks.
+
+    A clean day or a date without a row ends a run.  Within a run the date moves in
+    step with the row number, so their difference names the run.
+    """
+    in_order = W.partitionBy("city").orderBy("date")
+    polluted = daily.where(f"{pollution_label_sql()} = 1")
+    runs = polluted.withColumn("_run", F.date_sub("date", F.row_number().over(in_order)))
+    return runs.groupBy("city", "_run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.max("pm10_mean").alias("peak_pm10"),
+        F.max("pm25_mean").alias("peak_pm25"),
+    ).drop("_run")

@@ -157,6 +157,61 @@ def ols_per_city(rows: DataFrame, features, response: str = "y") -> DataFrame:
     return _fit_per_city(rows, features, response, least_squares)
 
 
+def monthly_backtest(rows: DataFrame, features, label: str = "is_pollution") -> DataFrame:
+    """Each row scored by a classifier fitted to its city's rows before its month.
+
+    Months before which only one label occurs have no model, and their rows are
+    left out.  A group is one city, at most one row per calendar day.
+    """
+    names = list(features)
+
+    def score_months(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", ignore_index=True)
+        x, y = pdf[names].to_numpy(dtype=float), pdf[label].to_numpy(dtype=float)
+        months = np.array([d.year * 12 + d.month for d in pdf["date"]])
+        prob, n_train = np.full(len(pdf), np.nan), np.searchsorted(months, months)
+        for n in np.unique(n_train):
+            beta = newton_logit(x[:n], y[:n])
+            if beta is not None:
+                rated = n_train == n
+                prob[rated] = 1.0 / (1.0 + np.exp(-(beta[0] + x[rated] @ beta[1:])))
+        out = pdf[["city", "date", label]].assign(prob=prob, n_train=n_train)
+        return out[~np.isnan(prob)]
+
+    return rows.select("city", "date", label, *names).groupBy("city").applyInPandas(
+        score_months, f"city STRING, date DATE, {label} INT, prob DOUBLE, n_train BIGINT")
+
+
+def event_weather_effect(city_day: DataFrame, events: DataFrame) -> DataFrame:
+    """PM10 on the days after each event against what the city's weather lets expect.
+
+    The expectation is a least-squares fit of log PM10 on wind, temperature and
+    weekend over the city's other days.  Event days are those from the event on,
+    strictly inside its window.  Events without such days or without a fit are left
+    out.  ``change`` of -0.2 means 20 percent below the expectation.
+    """
+    key = ["city", "event", "event_date", "date_from", "date_to"]
+    features = ["wspd", "tavg", "is_weekend"]
+    days = city_day.where("pm10_mean > 0 AND wspd IS NOT NULL AND tavg IS NOT NULL").select(
+        "city", "date", F.log("pm10_mean").alias("y"), *[F.col(f).cast("double") for f in features])
+    after = "date >= event_date AND date > date_from AND date < date_to"
+    rows = days.join(events.select(*key).where("date_to IS NOT NULL"), "city").withColumn(
+        "after", F.expr(f"coalesce({after}, false)"))
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y, after = pdf[features].to_numpy(dtype=float), pdf["y"].to_numpy(), pdf["after"].to_numpy(dtype=bool)
+        beta = least_squares(x[~after], y[~after]) if after.any() else None
+        if beta is None:
+            return pdf[key].iloc[:0].assign(n_train=0, n_days=0, log_effect=0.0, change=0.0)
+        effect = float(np.mean(y[after] - beta[0] - x[after] @ beta[1:]))
+        return pdf[key].iloc[:1].assign(n_train=int((~after).sum()), n_days=int(after.sum()),
+                                        log_effect=effect, change=float(np.expm1(effect)))
+
+    return rows.groupBy(*key).applyInPandas(
+        compare, "city STRING, event STRING, event_date DATE, date_from DATE, date_to DATE, "
+                 "n_train BIGINT, n_days BIGINT, log_effect DOUBLE, change DOUBLE")
+
+
 def pooled_logit(rows: DataFrame, features, label: str = "is_pollution", c: float = 1.0,
                  max_iter: int = 1000, tol: float = 1e-12):
     """One L2-penalised logistic fit over all rows with the distributed L-BFGS solver.

@@ -67,8 +67,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_rows(raw: DataFrame) -> DataFrame:
-    """Valid raw rows projected to the clean layout (not yet de-duplicated)."""
+def valid_rows(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Valid raw rows projected to the clean layout and ``extra`` (not yet de-duplicated)."""
     return (
         raw.where(rejection_reason().isNull())
         .select(
@@ -82,6 +82,7 @@ def valid_rows(raw: DataFrame) -> DataFrame:
             F.col("coordinates.latitude").alias("latitude"),
             F.col("coordinates.longitude").alias("longitude"),
             "received_at",
+            *extra,
         )
     )
 
@@ -173,3 +174,21 @@ def station_uptime(clean: DataFrame) -> DataFrame:
     return per_month.withColumn("hours_in_month", (days * 24).cast("int")).withColumn(
         "uptime", F.col("n_hours") / F.col("hours_in_month")
     )
+
+
+def hourly_levels(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Mean level of every placed government station at each hour of its own clock.
+
+    One row per station, parameter, unit and local hour that has readings, all
+    days pooled.  The hour is the one written in the local time of the reading, so
+    summer time is followed.  Units are kept apart.  Readings are summed up before
+    they meet the station list.
+    """
+    hour = F.substring("ts_local", 12, 2).cast("int").alias("hour")
+    clean = latest_per_key(valid_rows(raw, hour), CLEAN_COLUMNS + ["hour"])
+    levels = clean.where("entity = 'government'").groupBy("station_id", "parameter", "unit", "hour").agg(
+        F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("n_readings"))
+    places = stations.select("station_id", "coordinates.latitude", "coordinates.longitude").where(
+        "latitude IS NOT NULL AND longitude IS NOT NULL")
+    return levels.join(places, "station_id").select(
+        "station_id", "parameter", "unit", "hour", "latitude", "longitude", "mean_value", "n_readings")

@@ -209,3 +209,14 @@ def pollution_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
             "n_pos", "auc", "prob_day1", "prob_day2",
         )
     )
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the polluted-day forecast would have done: each month scored from earlier days only."""
+    return M.monthly_backtest(M.design_matrix(_city_day(C.tables(spark, base_dir))), M.DESIGN_FEATURES)
+
+
+def event_weather_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each marked event's effect on PM10, apart from the weather's."""
+    t = C.tables(spark, base_dir)
+    return M.event_weather_effect(_city_day(t), t.city_events)
