@@ -14,6 +14,7 @@ from pyspark.sql import Window as W
 
 from airlens.functions.labels import pollution_label_sql
 from airlens.operators.geo import within_radius
+from airlens.operators.readings import READING_KEY, valid_rows
 from airlens.sources.schemas import DAILY_POLLUTION_COLUMNS, POLLUTANTS
 
 GOVERNMENT = ["government"]
@@ -133,3 +134,39 @@ def pollution_episodes(daily: DataFrame) -> DataFrame:
         F.max("pm10_mean").alias("peak_pm10"),
         F.max("pm25_mean").alias("peak_pm25"),
     ).drop("_run")
+
+
+def late_arrivals(raw: DataFrame, centers: DataFrame, radius_km: float = 5.0) -> DataFrame:
+    """How late readings moved the daily means: one row per city-day, pollutant and late arrival.
+
+    Late is more than 24 hours after the measurement.  Each delivery that changes a
+    reading's current row adds the new row to its day and takes the old one from its
+    own, so running sums over the deliveries of a day give its mean at any moment.
+    """
+    day = ["city", "date", "parameter"]
+    rows = valid_rows(raw.where(F.col("parameter").isin(POLLUTANTS)))
+    row = F.struct("value", "unit", "local_date", "entity", "latitude", "longitude")
+    kept = rows.groupBy(*READING_KEY, "received_at").agg(F.max(row).alias("now"))
+    kept = kept.withColumn("old", F.lag("now").over(W.partitionBy(*READING_KEY).orderBy("received_at")))
+    late = rows.where("received_at > ts_utc + INTERVAL 24 HOURS")
+    steps = (kept.select(*READING_KEY, "received_at", F.lit(1).alias("sign"), F.col("now").alias("row"))
+             .union(kept.select(*READING_KEY, "received_at", F.lit(-1), "old"))
+             .union(late.select(*READING_KEY, "received_at", F.lit(0), row))
+             .where("row.entity = 'government'").select("*", "row.*").drop("row"))
+    placed = within_radius(steps, centers.select("city", "latitude", "longitude"), radius_km)
+    moments = placed.withColumnRenamed("local_date", "date").groupBy(*day, "received_at").agg(
+        F.sum("sign").alias("n"),
+        F.sum(F.col("sign") * F.col("value")).alias("total"),
+        F.expr("max(CASE WHEN sign = 0 THEN CAST((unix_micros(received_at) - unix_micros(ts_utc))"
+               " DIV 86400000000 AS INT) END)").alias("days_late"),
+        F.expr("collect_set(CASE WHEN sign = 0 THEN struct(station_id, ts_utc) END)").alias("late"),
+    )
+    # A window holds the deliveries of one city-day, which its stations and hours bound.
+    whole, so_far = W.partitionBy(*day), W.partitionBy(*day).orderBy("received_at")
+    n, total = F.sum("n").over(so_far), F.sum("total").over(so_far)
+    means = moments.withColumn("mean_after", F.when(n > 0, total / n)).select(
+        *day, "received_at",
+        F.size(F.array_distinct(F.flatten(F.collect_list("late").over(whole)))).cast("bigint").alias("n_late"),
+        "days_late", F.lag("mean_after").over(so_far).alias("mean_before"), "mean_after")
+    return means.where("days_late IS NOT NULL").withColumn(
+        "shift", F.round(F.col("mean_after") - F.col("mean_before"), 9))

@@ -9,7 +9,7 @@ import pytest
 from airlens.operators import daily as D
 from airlens.operators import models as M
 from airlens.operators import readings as R
-from test_edge_cases import raw_df, raw_reading
+from test_edge_cases import centre, raw_df, raw_reading
 
 DAY = dt.timedelta(days=1)
 
@@ -74,3 +74,25 @@ def test_event_effect_is_what_the_weather_leaves_over(spark):
     (got,) = M.event_weather_effect(table, events).collect()
     assert (got.event, got.n_train, got.n_days) == ("rule", 50, 10)
     assert got.change == pytest.approx(-0.2)
+
+
+def test_late_arrivals_match_the_means_of_each_moment(spark):
+    rng = np.random.default_rng(6)
+    t = dt.datetime(2021, 1, 1, 10)
+    utc = t.replace(tzinfo=dt.timezone.utc)
+    rows = [raw_reading(int(rng.integers(3)), "pm10", float(rng.integers(1, 90)), t + dt.timedelta(hours=int(h)),
+                        entity="government" if rng.random() < 0.8 else "community",
+                        lat=51.5 if rng.random() < 0.8 else None,
+                        received=utc + dt.timedelta(hours=int(h) + 12 * int(rng.integers(1, 6))))
+            for h in rng.integers(0, 6, 40)]
+    raw = raw_df(spark, rows + rows[:5])
+    got = sorted(D.late_arrivals(raw, centre(spark)).collect(), key=lambda r: r.received_at)
+    late = [r for r in rows if r[11] == "government" and r[7] and r[13] - r[5] > DAY]
+    moments = sorted({r[13] for r in late})
+    assert len(got) == len(moments) and {r.n_late for r in got} == {len({(r[0], r[5]) for r in late})}
+    for row, moment in list(zip(got, moments))[::5]:
+        assert row.days_late == max((r[13] - r[5]).days for r in late if r[13] == moment)
+        for mean, seen in ((row.mean_before, [r for r in rows if r[13] < moment]),
+                           (row.mean_after, [r for r in rows if r[13] <= moment])):
+            long = D.daily_stats_long(D.city_pm_readings(R.clean_readings(raw_df(spark, seen)), centre(spark))).first()
+            assert mean == (pytest.approx(long.mean_value) if long else None)
