@@ -1,29 +1,29 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
 Lines are compared as sequences of words, without regard to spacing, ASCII
-punctuation and the case of A-Z.  Nearly equal lines are found by pigeonhole
-blocks: a line's words are dealt into more groups than the allowed edits can
-touch, so two linked lines agree in a whole group.  Lines that share a group are
-compared by edit distance, and the first line of each connected set stays.
+punctuation and the case of A-Z.  The allowed edits cut a line into few pieces, so
+two linked lines always have a run of words in common: half a line, or a run of known
+length.  From every such run the same short passage is indexed.  Lines that share a
+passage are compared by edit distance, and the first line of each connected set stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .linking import link_groups
 from .tables import saved, sent_whole
-from .words import blocks, mix, word_hashes
+from .words import blocks, mix, shingles, word_hashes
 
-#: Groups with fewer words are no evidence of likeness and are not indexed.
-LEAST_GROUP = 2
-#: Groups indexed of a long line.  Edits leave over a third of the groups whole.
-MOST_GROUPS = 8
+#: Words of text for each part of the index; a part is matched in memory.
+PART_WORDS = 4_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = "doc_id LONG, text_key LONG, line INT, key LONG, n_words INT"
@@ -69,29 +69,20 @@ def _half_blocks(hashes: np.ndarray, ranges: np.ndarray, longer: np.ndarray) ->
     return mix(told + longer[:, None].astype(np.uint64))
 
 
-def _group_blocks(hashes: np.ndarray, ranges: np.ndarray, edits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Line and hash of the first of ``2 * edits + 1`` groups into which a line's words are dealt.
+def _run_blocks(hashes: np.ndarray, ranges: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of one passage from each run of ``run`` words: the one with the least hash.
 
-    An edit takes a word from one group and adds one to another at most.
+    Neighbouring runs mostly have the same one, which is told once.
     """
-    n_groups = 2 * edits + 1
-    line = np.repeat(np.arange(len(edits)), np.diff(ranges))
-    group = (mix(hashes + _STEP) >> np.uint64(33)).astype(np.int64) % n_groups[line]
-    at = (np.cumsum(n_groups) - n_groups)[line] + group
-    told = np.zeros(n_groups.sum(), np.uint64)
-    np.add.at(told, at, mix(hashes))
-    full = np.bincount(at, minlength=len(told)) >= LEAST_GROUP
-    owner = np.repeat(np.arange(len(edits)), n_groups)
-    place = np.arange(len(told)) - np.repeat(np.cumsum(n_groups) - n_groups, n_groups)
-    full &= place < MOST_GROUPS
-    told = mix(told + (place * 65536 + n_groups[owner]).astype(np.uint64) * _STEP)
-    return owner[full], told[full]
-
-
-def _rounded(edits: np.ndarray) -> np.ndarray:
-    """``edits`` rounded up to one of four to eight steps for each doubling."""
-    step = 1 << np.maximum(np.log2(np.maximum(edits, 1)).astype(np.int64) - 2, 0)
-    return -(-edits // step) * step
+    size = max(run // 2, 1)
+    told = shingles(hashes, size)
+    least = told[:len(hashes) - run + 1].copy()
+    for k in range(1, run - size + 1):
+        np.minimum(least, told[k:k + len(least)], out=least)
+    line = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))[:len(least)]
+    new = np.arange(len(least)) + run <= ranges[1:][line]
+    new[1:] &= (least[1:] != least[:-1]) | (line[1:] != line[:-1])
+    return line[new], least[new]
 
 
 def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,33 +98,75 @@ def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.nd
         if chosen.any():
             told = _half_blocks(*part(chosen), sizes[chosen] + more)
             found.append((np.repeat(np.flatnonzero(chosen), 2), told.ravel()))
-    edits = _rounded(np.maximum(sizes * (100 - percent) // 100, 2))
+    least = sizes * (100 - percent) // 100
     most = sizes * 100 // percent * (100 - percent) // 100
-    while (chosen := (edits <= _rounded(most)) & (most > 1)).any():
-        line, told = _group_blocks(*part(chosen), edits[chosen])
-        found.append((np.flatnonzero(chosen)[line], told))
-        edits = _rounded(edits + 1)
-    line, told = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(line, kind="stable")
-    return line[order], told[order]
-
-
-def _describe(percent: int) -> Callable:
-    """Position and key of each line; blocks of those that no equal line close before it has."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edits = 2
+    while (most >= edits).any():
+        # For partners that allow ``edits`` to ``2 * edits - 1`` edits.
+        chosen = (most >= edits) & (least < 2 * edits)
+        if chosen.any():
+            # So many edits leave ``edits + 1`` pieces, with ``percent`` of the words at least.
+            run = -(-edits * percent // ((100 - percent) * (edits + 1)))
+            line, told = _run_blocks(*part(chosen), run)
+            found.append((np.flatnonzero(chosen)[line], mix(told + np.uint64(edits))))
+        edits *= 2
+    return np.concatenate([line for line, _ in found]), np.concatenate([told for _, told in found])
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Position, key and length of each line."""
+    for batch in batches:
+        for row, number, _, ranges, keys in _line_rows(batch.column("text")):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(row), batch.column("text_key").take(row),
+                 pa.array(number, pa.int32()), pa.array(keys.view(np.int64)), pa.array(np.diff(ranges), pa.int32())],
+                names=["doc_id", "text_key", "line", "key", "n_words"])
+
+
+def _index(percent: int, parts: int) -> Callable:
+    """Blocks of lines, packed by part of the index: the low half of each hash, and the line's key.
+
+    Packed, an entry takes 12 bytes of a shuffle.
+    """
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, number, hashes, ranges, keys in _line_rows(batch.column("text")):
+            for _, _, hashes, ranges, keys in _line_rows(batch.column("text")):
                 line, told = _blocks(hashes, ranges, percent)
                 new = np.zeros(len(keys), bool)
                 new[np.unique(keys, return_index=True)[1]] = True
                 line, told = line[new[line]], told[new[line]]
-                ends = np.searchsorted(line, np.arange(len(keys) + 1)).astype(np.int32)
+                place = ((told >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+                order = np.argsort(place, kind="stable")
+                held, first = np.unique(place[order], return_index=True)
+                ends = pa.array(np.append(first, len(order)), pa.int32())
+                low = told[order].astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(row), batch.column("text_key").take(row),
-                     pa.array(number, pa.int32()), pa.array(keys.view(np.int64)),
-                     pa.array(np.diff(ranges), pa.int32()), pa.ListArray.from_arrays(ends, told.view(np.int64))],
-                    names=["doc_id", "text_key", "line", "key", "n_words", "blocks"])
-    return describe
+                    [pa.array(held, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(low)),
+                     pa.ListArray.from_arrays(ends, pa.array(keys[line[order]].view(np.int64)))],
+                    names=["part", "told", "nodes"])
+    return index
+
+
+def _shared(part: pa.Table) -> pa.Table:
+    """Lines of each block of one part of the index that has two or more, with the smallest line there.
+
+    Blocks are named by a hash of their lines, as passages of one text often have the same ones.
+    """
+    told = pc.list_flatten(part["told"]).to_numpy()
+    nodes = pc.list_flatten(part["nodes"]).to_numpy()
+    order = np.lexsort((nodes, told))
+    told, nodes = told[order], nodes[order]
+    start = np.append(True, told[1:] != told[:-1])
+    new = start | np.append(True, nodes[1:] != nodes[:-1])
+    nodes, start = nodes[new], np.flatnonzero(start[new])
+    sizes = np.diff(np.append(start, len(nodes)))
+    names = mix(np.add.reduceat(mix(nodes.view(np.uint64)), start)).view(np.int64)
+    _, first = np.unique(names, return_index=True)
+    chosen = np.zeros(len(start), bool)
+    chosen[first] = True
+    chosen = np.repeat(chosen & (sizes > 1), sizes)
+    return pa.table({"bucket": np.repeat(names, sizes)[chosen], "node": nodes[chosen],
+                     "head": np.repeat(nodes[start], sizes)[chosen]})
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +205,7 @@ def _bags(lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     code = line << 32 | np.frombuffer("".join(told).encode("utf-32-le"), "<u4").astype(np.int64)
     code.sort()
     repeat = np.arange(len(code)) - np.searchsorted(code, code)
-    return line, (code & 0xFFFFFFFF) | repeat << 32
+    return line, (code & 0xFFFF) | repeat << 16
 
 
 def _likeness(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -180,24 +213,28 @@ def _likeness(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
         if left.num_rows and right.num_rows:
+            # Sorted by length, the lines that can be near one are neighbours.
+            right = right.take(pc.sort_indices(pc.utf8_length(right["value"])))
             holder, codes = _bags(right["value"])
-            order = np.argsort(codes, kind="stable")
-            holder, codes = holder[order], codes[order]
+            n = right.num_rows + 1
+            held = np.sort(codes * n + holder)
             theirs, groups = right["value"].to_pylist(), right["own"].to_numpy()
             sizes, nodes = np.array([len(t) for t in theirs]), right["node"].to_pylist()
             line, mine = _bags(left["value"])
             ends = np.searchsorted(line, np.arange(left.num_rows + 1))
             for i, (node, own, text) in enumerate(zip(*(left[c].to_pylist() for c in ("node", "own", "value")))):
-                row = mine[ends[i]:ends[i + 1]]
-                first, last = np.searchsorted(codes, row), np.searchsorted(codes, row, "right")
+                a = np.searchsorted(100 * sizes, percent * len(text))
+                b = np.searchsorted(percent * sizes, 100 * len(text), "right")
+                row = mine[ends[i]:ends[i + 1]] * n
+                first, last = np.searchsorted(held, row + a), np.searchsorted(held, row + b)
                 hits = last - first
                 at = np.arange(hits.sum()) + np.repeat(first - np.cumsum(hits) + hits, hits)
-                longer = np.maximum(sizes, len(text))
+                longer = np.maximum(sizes[a:b], len(text))
                 most = longer * (100 - percent) // 100
-                near = (longer - np.bincount(holder[at], minlength=len(sizes)) <= most) & (groups != own)
+                near = (longer - np.bincount(held[at] % n - a, minlength=b - a) <= most) & (groups[a:b] != own)
                 linked = set()
-                for j in np.flatnonzero(near).tolist():
-                    if groups[j] not in linked and _edit_distance(text, theirs[j]) <= most[j]:
+                for j in (np.flatnonzero(near) + a).tolist():
+                    if groups[j] not in linked and _edit_distance(text, theirs[j]) <= most[j - a]:
                         linked.add(groups[j])
                         found.append((node, nodes[j]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
@@ -205,6 +242,21 @@ def _likeness(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return compare
 
 
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark remove the shuffle files of each query run inside as soon as it ends.
+
+    Every step is written to a table, so nothing reads them again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
@@ -214,20 +266,22 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     number stays; the others are returned as ``doc_id``, ``text_key`` (a hash of
     the text), ``line`` (from 0), ``first_doc`` and ``first_line``.
 
-    Linked lines of under 20 words, at 90 percent, always share a block.  A longer pair
-    is missed if no indexed group of ``LEAST_GROUP`` words or more stays whole: about
-    one pair in forty at the most edits allowed, and far fewer below that.
-
     Lines without words and rows without ``doc_id`` take no part.  Rows with equal
     ``doc_id`` and text are one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                         "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    lines = saved(texts.mapInArrow(_describe(percent), f"{_WORDS}, blocks ARRAY<LONG>"), "lines")
+    lines = saved(texts.mapInArrow(_describe, _WORDS), "lines")
     place = F.struct("doc_id", "line", "text_key")
     firsts = saved(lines.groupBy("key", "n_words").agg(
         F.min(place).alias("at"), F.max(place).alias("last")), "distinct-lines")
-    index = lines.where("size(blocks) > 0").select(F.explode("blocks").alias("bucket"), F.col("key").alias("node"))
+    spark = docs.sparkSession
+    spread = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(spread, (lines.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS)
+    packed = texts.select("text").mapInArrow(_index(percent, parts), "part INT, told ARRAY<INT>, nodes ARRAY<LONG>")
+    with _brief_shuffles(spark):
+        index = saved(packed.groupBy("part").applyInArrow(_shared, "bucket LONG, node LONG, head LONG").distinct(),
+                      "shared")
 
     def spelt(nodes: DataFrame) -> DataFrame:
         """Adds ``value``: each line's words, one character for each."""
@@ -248,7 +302,8 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         return (pairs.join(told.toDF("a", "w_a"), "a").join(told.toDF("b", "w_b"), "b")
                 .where(f"levenshtein(w_a, w_b, {most}) >= 0").select("a", "b"))
 
-    groups = link_groups(index, confirm, _likeness(percent), spelt, by_bucket=True)
+    with _brief_shuffles(spark):
+        groups = link_groups(index, confirm, _likeness(percent), spelt, by_bucket=True)
     named = firsts.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "at", "last", F.coalesce("component", "key").alias("component"))
     heads = named.groupBy("component").agg(F.min("at").alias("head"), F.max("last").alias("tail"))

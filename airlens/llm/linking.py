@@ -64,20 +64,16 @@ def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     and groups of two blocks and returns the links, one for each node and group
     at most.  So no link between groups is missed, and no list of all pairs is
     ever made.  With ``by_bucket`` each bucket is a cluster of its own, which suits
-    buckets that often hold unlike nodes.
+    buckets that often hold unlike nodes; ``index`` then has distinct rows of shared
+    buckets only, and their smallest node as ``head``.
     """
     if by_bucket:
-        # One shuffle serves both the smallest nodes and the rows they are joined to.
-        placed = index.repartition("bucket")
-        heads = placed.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("tail"))
-        shared = saved(placed.join(heads.where("head < tail"), "bucket").select("bucket", "node", "head").distinct(),
-                       "shared")
-        tried = saved(shared.where("node <> head").selectExpr("head AS a", "node AS b").distinct(), "tried")
+        tried = saved(index.where("node <> head").selectExpr("head AS a", "node AS b").distinct(), "tried")
     else:
         tried = pairs_to_try(index)
     groups = saved(connected_components(confirm(tried)), "groups")
     if by_bucket:
-        clusters = shared.selectExpr("bucket AS cluster", "node")
+        clusters = index.selectExpr("bucket AS cluster", "node")
     else:
         clusters = connected_components(tried).withColumnRenamed("component", "cluster")
     named = saved(clusters.join(groups, "node", "left")

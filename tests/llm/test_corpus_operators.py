@@ -143,6 +143,24 @@ def test_repeated_lines_match_all_pairs(spark):
     assert all(fuzzy_lines._edit_distance(a, b) == edits(a, b) for a in lines[:9] for b in lines[:9])
 
 
+def changed_pairs(n_words, n_pairs):
+    """Lines in pairs, the second with one word in ten changed."""
+    r = random.Random(n_words)
+    for i in range(n_pairs):
+        words = prose(1000 * n_words + i, n_words).split()
+        yield " ".join(words)
+        for at in r.sample(range(n_words), n_words // 10):
+            words[at] = f"new{at}"
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("n_words", [60, 400])
+def test_every_changed_copy_of_a_long_line_goes(spark, n_words):
+    rows = list(enumerate(changed_pairs(n_words, 300)))
+    got = fuzzy_lines.repeated_lines(docs(spark, rows)).collect()
+    assert {x.doc_id: x.first_doc for x in got} == {i: i - 1 for i in range(1, 600, 2)}
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, " ".join((["red", "blue"] if i % 4 else ["sol", "mar"]) * 20)) for i in range(80)] + [(90, None)]
     labelled = spark.createDataFrame([(i, "a" if i % 4 else "b") for i in range(80)], "doc_id long, domain string")
