@@ -23,6 +23,8 @@ _HIDDEN = set("head title script style template noscript datalist iframe object
 _SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure fieldset hr".split())
 _BLOCK = _SPACED | set("html body div section article aside nav header footer main address form li dt dd tr td th "
                        "caption thead tbody tfoot figcaption legend details summary dialog option optgroup".split())
+# All that may stand in a head; anything else ends it.
+_IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes script style template".split())
 _SECTIONS = {"thead", "tbody", "tfoot", "caption"}
 # An opening tag ends the open elements of the first set, as far out as the second.
 _IMPLIED_ENDS = {
@@ -92,6 +94,8 @@ class _Page(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.handle_data("\n", line_break=True)
             return
@@ -123,6 +127,8 @@ class _Page(HTMLParser):
         self.close_up_to({tag}, set() if tag == "table" else {"table"} if inner else _CELL)
 
     def handle_data(self, data: str, line_break: bool = False) -> None:
+        if data.strip(" \t\n\r\f"):
+            self.end_head()
         top = self.open[-1]
         if top.gone or top.unseen:
             return
@@ -131,6 +137,11 @@ class _Page(HTMLParser):
         else:
             top.flow.write(data, top.keep_space)
 
+    def end_head(self) -> None:
+        """Closes a head whose end tag was left out."""
+        while self.open[-1].tag == "head":
+            self.close_one()
+
     def within(self, edge: str, tags: set[str]) -> int | None:
         """Place of the innermost open element of ``tags`` inside ``edge``."""
         for i in range(len(self.open) - 1, 0, -1):

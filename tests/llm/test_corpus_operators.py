@@ -77,6 +77,15 @@ def test_page_layout():
     assert html_text.page_text(None) == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>no</title><p>one<p>two", "one\n\ntwo"),
+    ("<html><head><meta charset=utf-8><style>no</style>\n one <b>two</b>", "one two"),
+    ("<head><noscript><img src=x>no</noscript><title>no</title></head><body>one", "one"),
+])
+def test_head_without_end_tag(page, text):
+    assert html_text.page_text(page) == text
+
+
 def test_nearest_vectors_match_brute_force(spark):
     r = random.Random(5)
     rows = [(i, [r.gauss(0, 1) for _ in range(8)]) for i in range(60)]
