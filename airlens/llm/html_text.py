@@ -177,8 +177,12 @@ class _Page(HTMLParser):
                 above.rows.append([lines])
             else:
                 above.flow.add(lines)
-        elif done.tag == "tr" and (place := self.within("", {"table"})):
-            self.open[place].rows.append([cell for (cell,) in done.rows])
+        elif done.tag == "tr":
+            row = [cell for (cell,) in done.rows]
+            if place := self.within("", {"table"}):
+                self.open[place].rows.append(row)
+            else:
+                above.flow.add(_aligned([row]))
         elif done.tag == "table":
             above.flow.add(_aligned(done.rows))
             above.flow.apart = True

@@ -86,6 +86,14 @@ def test_head_without_end_tag(page, text):
     assert html_text.page_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("one<tr><td>a<td>b</tr>two", "one\na  b\ntwo"),
+    ("<table><tr><td>a</table><tr><td>b<td>c<tr><td>d", "a\n\nb  c\nd"),
+])
+def test_rows_without_table(page, text):
+    assert html_text.page_text(page) == text
+
+
 def test_nearest_vectors_match_brute_force(spark):
     r = random.Random(5)
     rows = [(i, [r.gauss(0, 1) for _ in range(8)]) for i in range(60)]
