@@ -178,6 +178,12 @@ def test_every_changed_copy_of_a_long_line_goes(spark, n_words):
     assert {x.doc_id: x.first_doc for x in got} == {i: i - 1 for i in range(1, 600, 2)}
 
 
+def test_every_changed_copy_of_a_middling_line_goes(spark):
+    lines = [*changed_pairs(20, 600), *changed_pairs(30, 600)]
+    got = fuzzy_lines.repeated_lines(docs(spark, list(enumerate(lines)))).collect()
+    assert {x.doc_id: x.first_doc for x in got} == {i: i - 1 for i in range(1, 2400, 2)}
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, " ".join((["red", "blue"] if i % 4 else ["sol", "mar"]) * 20)) for i in range(80)] + [(90, None)]
     labelled = spark.createDataFrame([(i, "a" if i % 4 else "b") for i in range(80)], "doc_id long, domain string")
