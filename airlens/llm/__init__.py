@@ -12,6 +12,9 @@ Operators over tables of documents, pages, vectors and conversations:
 * ``sharding``        - uniform shuffle into shards of exact size
 * ``token_counts``    - token counts of whole texts
 * ``site_quality``    - document quality from text and site evidence
+* ``conversation_repair`` - faults of conversations and the cheapest edits that mend them
+* ``license_scan``    - licences that texts name, with and/or/with expressions
+* ``lexical_search``  - documents ranked for queries by the words they share
 
 ``jobs`` applies each to a folder of input tables.  ``words``, ``linking`` and
 ``tables`` are shared helpers.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from .contamination import benchmark_passages
 from .fuzzy_lines import without_repeated_lines
 from .html_text import visible_text
+from .lexical_search import rank_documents
+from .license_scan import common_notices, find_licences
 from .mixing import mixing_rates
 from .near_duplicates import near_duplicate_groups
 from .neighbours import nearest_vectors
@@ -80,3 +82,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
     rated = rate_quality(docs, table(spark, folder, "labels"))
     return rated.drop("text").withColumn("kept", F.col("p_good") >= 0.5)
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names: places and labels of the common notices, and all labels."""
+    found = find_licences(table(spark, folder, "documents"))
+    found = found.withColumn("common", common_notices(F.col("notices")))
+    starts = F.transform("common", lambda n: n["word"])
+    labels = F.array_sort(F.array_distinct(F.transform("common", lambda n: n["label"])))
+    return found.select(
+        "doc_id", "n_words", F.size("common").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), F.array_join(labels, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), F.col("freedom").alias("score"),
+        F.transform("expressions", lambda e: e["expression"]).alias("expressions"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents whose words come closest to those of each benchmark item."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
