@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .linking import link_groups
-from .tables import saved, sent_whole
+from .tables import saved, sent_whole, unused
 from .words import blocks, mix, shingles, word_hashes
 
 #: Words of text for each part of the index; a part is matched in memory.
@@ -319,10 +319,11 @@ def without_repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     text may become empty.
     """
     docs = docs.drop("lines_removed")
-    gone = saved(repeated_lines(docs, percent).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_gone"))
-                 .selectExpr("doc_id AS _doc", "text_key AS _text", "_gone"), "removed-lines")
-    joined = docs.join(sent_whole(gone, 64), (F.col("doc_id") == F.col("_doc"))
-                       & (F.xxhash64("text") == F.col("_text")), "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)).select(
-        *docs.columns, F.greatest(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+    lines, doc, key = unused(docs, "_gone", "_doc", "_text")
+    gone = saved(repeated_lines(docs, percent).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias(lines))
+                 .withColumnsRenamed({"doc_id": doc, "text_key": key}), "removed-lines")
+    joined = docs.join(sent_whole(gone, 64), (F.col("doc_id") == F.col(doc))
+                       & (F.xxhash64("text") == F.col(key)), "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(lines, i)), "\n")
+    return joined.withColumn("text", F.when(F.col(lines).isNull(), F.col("text")).otherwise(left)).select(
+        *docs.columns, F.greatest(F.size(lines), F.lit(0)).alias("lines_removed"))

@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import saved, sent_whole
+from .tables import saved, sent_whole, unused
 
 _SPACE = r"[ \t-\r]+"
 
@@ -128,11 +128,12 @@ def mixed(docs: DataFrame, rates: DataFrame, seed: int = 29, keep_all: bool = Fa
 
     A rate of 1.3 gives one copy and, for three documents in ten, a second one;
     which, depends on ``doc_id`` and ``seed`` only.  Rows without a rate stay once.
-    With ``keep_all``, rates under 1 count as 1.
+    Other columns may have any names.  With ``keep_all``, rates under 1 count as 1.
     """
     chance = f"pmod(xxhash64(doc_id, {seed}), 1000000) / 1000000"
+    n, copy = unused(docs, "_copies", "_copy")
     copies = rates.select("doc_id", F.expr(
-        f"greatest(CAST(floor(rate + {chance}) AS INT), {int(keep_all)})").alias("_copies"))
+        f"greatest(CAST(floor(rate + {chance}) AS INT), {int(keep_all)})").alias(n))
     return (docs.join(sent_whole(saved(copies, "copies"), 12), "doc_id", "left")
-            .withColumn("_copy", F.explode(F.expr("array_repeat(0, coalesce(_copies, 1))")))
+            .withColumn(copy, F.explode(F.expr(f"array_repeat(0, coalesce({n}, 1))")))
             .select(*docs.columns))

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import saved
+from .tables import saved, unused
 
 _ROUNDS = 40
 _BROADCAST_BYTES = 64 << 20
@@ -90,8 +90,8 @@ def exchange_matrix(rows: list[int], shards: int, seed: int) -> list[list[int]]:
     return matrix
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, list]:
-    """``docs`` with file and position of each row, and the files' row counts.
+def _numbered(docs: DataFrame, file: str, position: str) -> tuple[DataFrame, list]:
+    """``docs`` with file and position of each row, and the files' row counts and bytes.
 
     Positions come from the Parquet reader.  If ``docs`` is not a plain read of
     whole Parquet files, it is written out first.
@@ -99,46 +99,52 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, list]:
     for frame in (docs, None):
         frame = saved(docs, "rows") if frame is None else frame
         try:
-            placed = frame.withColumns({
-                "_file": F.col("_metadata.file_path"), "_position": F.col("_metadata.row_index")})
+            placed = frame.withColumns({file: F.col("_metadata.file_path"), position: F.col("_metadata.row_index")})
+            sized = placed.select(F.col(file).alias("file"), F.col(position).alias("position"),
+                                  F.col("_metadata.file_size").alias("size"))
         except AnalysisException:
             continue
-        files = placed.groupBy("_file").agg(F.count("*").alias("n"), F.max("_position").alias("last")).collect()
+        files = sized.groupBy("file").agg(F.count("*").alias("n"), F.max("position").alias("last"),
+                                          F.max("size").alias("size")).collect()
         if all(f["last"] == f["n"] - 1 for f in files):
             break
-    return placed, sorted(files, key=lambda f: f["_file"])
+    return placed, sorted(files, key=lambda f: f["file"])
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, rows_per_task: int = 50_000) -> DataFrame:
+def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, task_bytes: int = 32 << 20) -> DataFrame:
     """``docs`` in random order over ``shards`` shards whose row counts differ by one at most.
 
     Adds ``shard`` (from 0) and ``slot`` (place in the shard, from 0 without
     gaps), in place of columns of those names.  Every row stays, whatever it
-    holds; repeated rows are rows like others.  Slots are sorted within a task's
-    rows, and a task holds part of one shard or more.
+    holds; repeated rows are rows like others, and other columns may have any
+    names.  Every task writes one shard or an equal part of one, in order of slots.
+    Parts hold about ``task_bytes`` of the input files.
 
     The matrix has one row per input file and is drawn on the Spark driver, which
     lists those files anyway.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    placed, files = _numbered(docs)
+    file, position, rows, ends_, before_, place_ = unused(
+        docs, "_file", "_position", "_rows", "_ends", "_before", "_place")
+    placed, files = _numbered(docs, file, position)
     matrix = np.array(exchange_matrix([f["n"] for f in files], shards, seed), np.int64).reshape(-1, shards)
     ends, before = matrix.cumsum(axis=1), matrix.cumsum(axis=0) - matrix
     plan = spark.createDataFrame(
-        [(f["_file"], f["n"], e, b) for f, e, b in zip(files, ends.tolist(), before.tolist())],
-        "_file STRING, _rows LONG, _ends ARRAY<LONG>, _before ARRAY<LONG>")
+        [(f["file"], f["n"], e, b) for f, e, b in zip(files, ends.tolist(), before.tolist())],
+        f"{file} STRING, {rows} LONG, {ends_} ARRAY<LONG>, {before_} ARRAY<LONG>")
     if matrix.nbytes * 2 <= _BROADCAST_BYTES:
         plan = F.broadcast(plan)
     sizes = F.array(*[F.lit(int(n)) for n in matrix.sum(axis=0)])
-
-    place = _permuted(F.col("_position"), F.col("_rows"), F.lit(seed), F.col("_file"))
-    dealt = (placed.join(plan, "_file").withColumn("_place", place)
-             .withColumn("shard", F.size(F.filter("_ends", lambda e: e <= F.col("_place")))))
-    start = F.when(F.col("shard") > 0, F.get("_ends", F.col("shard") - 1)).otherwise(0)
-    order = F.col("_place") - start + F.get("_before", F.col("shard"))
-    dealt = dealt.withColumn("slot", _permuted(order, F.get(sizes, F.col("shard")).cast("long"),
-                                               F.lit(seed + 1), F.col("shard")))
-    tasks = max(int(-(-matrix.sum() // rows_per_task)), shards)
+    size = F.get(sizes, F.col("shard")).cast("long")
+
+    place = _permuted(F.col(position), F.col(rows), F.lit(seed), F.col(file))
+    dealt = (placed.join(plan, file).withColumn(place_, place)
+             .withColumn("shard", F.size(F.filter(ends_, lambda e: e <= F.col(place_)))))
+    start = F.when(F.col("shard") > 0, F.get(ends_, F.col("shard") - 1)).otherwise(0)
+    order = F.col(place_) - start + F.get(before_, F.col("shard"))
+    dealt = dealt.withColumn("slot", _permuted(order, size, F.lit(seed + 1), F.col("shard")))
+    parts = sum(f["size"] for f in files) // (shards * task_bytes) + 1
+    task = (F.col("shard") * parts + F.floor(F.col("slot") * parts / size)).cast("int")
     return (dealt.select(*docs.columns, "shard", "slot")
-            .repartition(tasks, "shard", F.expr(f"slot DIV {rows_per_task}")).sortWithinPartitions("shard", "slot"))
+            .repartitionById(shards * parts, task).sortWithinPartitions("shard", "slot"))

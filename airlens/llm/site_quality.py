@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from airlens.operators.models import newton_logit
 
-from .tables import saved
+from .tables import saved, unused
 from .words import blocks, word_hashes
 
 _MARKS = b"!#$%&*+/<=>@[\\]^_`{|}~"
@@ -118,10 +118,12 @@ def rate_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     hosts = _shrunk(hosts.withColumn("overall", F.lit(overall)), "overall", "host_quality")
     hosts = hosts.select(F.col("_host").alias("_h"), "host_quality")
     paths = _shrunk(paths.join(hosts, F.expr("_host <=> _h")), "host_quality", "path_quality")
-    paths = saved(paths.select("_host", "_path", "host_quality", "path_quality"), "sites")
+    of_host, of_path = unused(docs, "_host", "_path")
+    paths = saved(paths.select(F.col("_host").alias(of_host), F.col("_path").alias(of_path), "host_quality",
+                               "path_quality"), "sites")
 
     rated = docs.withColumn("evidence", _evidence(text_measures("text"), weights))
-    return (rated.join(paths, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")))
+    return (rated.join(paths, F.col(host).eqNullSafe(F.col(of_host)) & F.col(path).eqNullSafe(F.col(of_path)))
             .withColumn("p_good", 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("path_quality"))))))
             .select(*docs.columns, *added))
 

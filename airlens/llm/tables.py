@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from airlens.session import run_dir
 
+BATCH_BYTES = 4 << 20
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -16,11 +18,30 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written to a new folder in shared storage and read back.
 
     This cuts the lineage: a lost executor costs the running stage, not the
-    steps before it.
+    steps before it.  Meanwhile rows go to Python in batches of about ``BATCH_BYTES``,
+    since each is held several times over.
     """
-    path = run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = run_dir(spark, name)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def unused(frame: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores before it until ``frame`` has no such column."""
+    taken = {c.lower() for c in frame.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        free.append(name)
+    return free
 
 
 def sent_whole(frame: DataFrame, row_bytes: int, most: int = 32 << 20) -> DataFrame:
