@@ -15,11 +15,16 @@ from airlens.llm.mixing import mixed, mixing_rates
 from airlens.llm.near_duplicates import without_near_duplicates
 from airlens.llm.sharding import shuffle_into_shards
 from airlens.llm.site_quality import keep_good
-from airlens.llm.tables import saved, table
+from airlens.llm.tables import BATCH_BYTES, saved, table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects.
+
+    From here on the session sends rows to Python in batches of ``BATCH_BYTES``: texts are
+    rated while this stage is written, and a batch is held several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return keep_good(docs, table(spark, sf_dir, "labels"))
 
 
