@@ -145,7 +145,7 @@ def late_arrivals(raw: DataFrame, centers: DataFrame, radius_km: float = 5.0) ->
     """
     day = ["city", "date", "parameter"]
     rows = valid_rows(raw.where(F.col("parameter").isin(POLLUTANTS)))
-    row = F.struct("value", "unit", "local_date", "entity", "latitude", "longitude")
+    row = F.struct("value", "local_date", "entity", "latitude", "longitude", "unit")
     kept = rows.groupBy(*READING_KEY, "received_at").agg(F.max(row).alias("now"))
     kept = kept.withColumn("old", F.lag("now").over(W.partitionBy(*READING_KEY).orderBy("received_at")))
     late = rows.where("received_at > ts_utc + INTERVAL 24 HOURS")

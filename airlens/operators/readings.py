@@ -97,10 +97,10 @@ def latest_per_key(rows: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     nothing; this way the one shuffle comes first and the sort and
     aggregation run in parallel after it.
     When copies tie on both, the remaining struct fields decide in order
-    (unit, local_date, entity, latitude, longitude; NULL lowest), so a copy
+    (local_date, entity, latitude, longitude, unit; NULL lowest), so a copy
     with a field filled beats one that lost it and reruns pick the same row.
     """
-    payload = [c for c in columns if c not in READING_KEY + ["received_at", "value"]]
+    payload = sorted((c for c in columns if c not in READING_KEY + ["received_at", "value"]), key="unit".__eq__)
     best = F.max(F.struct("received_at", "value", *payload)).alias("best")
     return rows.repartition(*READING_KEY).groupBy(*READING_KEY).agg(best).select(
         *READING_KEY,

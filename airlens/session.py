@@ -47,6 +47,35 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, as Spark itself would resolve it."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders directly under ``path``, in order; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file that appears under ``path`` all at once."""
+    fs, hpath = _file_system(spark, path)
+    part = hpath.suffix(f".{uuid.uuid4().hex}.part")
+    out = fs.create(part, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, hpath):
+        raise OSError(f"could not publish {path}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller itself has made in this run."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)

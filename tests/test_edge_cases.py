@@ -362,17 +362,16 @@ def _daily(spark, rows):
 
 def test_upsert_rules(spark, tmp_path):
     path = str(tmp_path / "store")
-    stage = str(tmp_path / "stage")
     d = dt.date
     S.write_store(spark, _daily(spark, [("T", d(2021, 1, 1), 5.0), ("T", d(2021, 1, 2), 5.0),
                                          ("U", d(2020, 1, 1), 1.0)]), path)
     batch = _daily(spark, [("T", d(2021, 1, 2), 9.0), ("T", d(2021, 1, 3), 7.0)])
-    S.upsert(spark, batch, path, stage)
+    S.upsert(spark, batch, path)
     first = sorted(S.read_store(spark, path).collect())
     assert [(r.city, r.date.day, r.pm10_mean) for r in first] == [
         ("T", 1, 5.0), ("T", 2, 9.0), ("T", 3, 7.0), ("U", 1, 1.0)]
-    S.upsert(spark, batch, path, stage)
-    S.upsert(spark, batch.where(F.lit(False)), path, stage)
+    S.upsert(spark, batch, path)
+    S.upsert(spark, batch.where(F.lit(False)), path)
     assert sorted(S.read_store(spark, path).collect()) == first
 
 

@@ -42,7 +42,7 @@ def test_a_day_whose_only_reading_moves_is_emptied(spark, tmp_path):
     for i, row in enumerate([reading("2020-05-01T23:30:00+00:00", 5.0, dt.datetime(2020, 5, 2)),
                              reading("2020-05-02T01:30:00+02:00", 6.0, dt.datetime(2020, 5, 3))]):
         clean_store.merge_batch(spark, spark.createDataFrame([row], READINGS), f"{root}/clean", f"{root}/bad",
-                                f"{root}/work", f"b{i}")
+                                f"b{i}")
     kept = clean_store.read_clean(spark, f"{root}/clean").select("local_date", "value").collect()
     assert [tuple(r) for r in kept] == [(dt.date(2020, 5, 2), 6.0)]
 
@@ -56,7 +56,8 @@ def test_places_with_dots_and_backticks(spark):
 
 def test_file_names_of_any_spelling(spark):
     stats = ", ".join(f"CAST(1 AS DOUBLE) AS {p}_{s}" for p in ("pm10", "pm25") for s in ("mean", "max", "min"))
-    files = spark.createDataFrame([("d/GROSSDORF.csv",), ("d/50%.csv",)], "file_name string")
+    files = spark.createDataFrame([("d/GROSSDORF.csv",), ("d/50%.csv",), ("d/IRMAK.csv",), ("d/ırmak.csv",)],
+                                  "file_name string")
     files = files.selectExpr("file_name", "0L AS ID", "'2020-01-01' AS Date", *stats.split(", "))
-    cities = spark.createDataFrame([("Großdorf",)], "city string")
-    assert {r.city for r in ingest.legacy_daily_rows(files, cities).collect()} == {"Großdorf", "50%"}
+    cities = spark.createDataFrame([("Großdorf",), ("Irmak",), ("Irmaq",)], "city string")
+    assert {r.city for r in ingest.legacy_daily_rows(files, cities).collect()} == {"Großdorf", "50%", "Irmak", "ırmak"}
