@@ -136,6 +136,21 @@ def pollution_episodes(daily: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+_ROW = ["value", "local_date", "entity", "latitude", "longitude", "unit"]
+
+
+def delivery_changes(rows: DataFrame) -> DataFrame:
+    """What each delivery changes: the reading's new row (``sign`` 1) and the one it replaces (-1).
+
+    Of deliveries of one reading at the same moment only the one that wins counts.  ``row``
+    holds the fields of ``_ROW``; it is null where nothing was replaced.
+    """
+    kept = rows.groupBy(*READING_KEY, "received_at").agg(F.max(F.struct(*_ROW)).alias("now"))
+    kept = kept.withColumn("old", F.lag("now").over(W.partitionBy(*READING_KEY).orderBy("received_at")))
+    return (kept.select(*READING_KEY, "received_at", F.lit(1).alias("sign"), F.col("now").alias("row"))
+            .union(kept.select(*READING_KEY, "received_at", F.lit(-1), "old")))
+
+
 def late_arrivals(raw: DataFrame, centers: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """How late readings moved the daily means: one row per city-day, pollutant and late arrival.
 
@@ -145,13 +160,9 @@ def late_arrivals(raw: DataFrame, centers: DataFrame, radius_km: float = 5.0) ->
     """
     day = ["city", "date", "parameter"]
     rows = valid_rows(raw.where(F.col("parameter").isin(POLLUTANTS)))
-    row = F.struct("value", "local_date", "entity", "latitude", "longitude", "unit")
-    kept = rows.groupBy(*READING_KEY, "received_at").agg(F.max(row).alias("now"))
-    kept = kept.withColumn("old", F.lag("now").over(W.partitionBy(*READING_KEY).orderBy("received_at")))
     late = rows.where("received_at > ts_utc + INTERVAL 24 HOURS")
-    steps = (kept.select(*READING_KEY, "received_at", F.lit(1).alias("sign"), F.col("now").alias("row"))
-             .union(kept.select(*READING_KEY, "received_at", F.lit(-1), "old"))
-             .union(late.select(*READING_KEY, "received_at", F.lit(0), row))
+    steps = (delivery_changes(rows)
+             .union(late.select(*READING_KEY, "received_at", F.lit(0), F.struct(*_ROW)))
              .where("row.entity = 'government'").select("*", "row.*").drop("row"))
     placed = within_radius(steps, centers.select("city", "latitude", "longitude"), radius_km)
     moments = placed.withColumnRenamed("local_date", "date").groupBy(*day, "received_at").agg(

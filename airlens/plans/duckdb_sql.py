@@ -62,9 +62,9 @@ clean AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY station_id, parameter, ts_utc
-            ORDER BY received_at DESC, value DESC, unit DESC NULLS LAST,
-                     local_date DESC NULLS LAST, entity DESC NULLS LAST,
-                     latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
+            ORDER BY received_at DESC, value DESC, local_date DESC NULLS LAST,
+                     entity DESC NULLS LAST, latitude DESC NULLS LAST,
+                     longitude DESC NULLS LAST, unit DESC NULLS LAST) AS rn
         FROM valid)
     WHERE rn = 1
 )"""
@@ -569,7 +569,35 @@ FROM (SELECT station_id, parameter, CAST(year(local_date) AS INTEGER) AS year,
       FROM clean GROUP BY 1, 2, 3, 4, 5)
 GROUP BY station_id, parameter, year, month"""
 
+_VALUES = ", ".join(_MEASURES)
+SERVE_REQUESTS_SQL = CITY_DAY_CHAIN + f"""
+, request AS (
+    SELECT e.*, unnest(generate_series(date_from, date_to, INTERVAL 1 DAY))::DATE AS date
+    FROM city_events e JOIN resolved USING (city) WHERE date_from <= date_to
+),
+ordered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY city, date ORDER BY event_date, date_from, date_to, event) > 1 AS served_before
+    FROM request
+)
+SELECT r.city, event, event_date, date_from, date_to, 'pollution' AS kind, r.date, {STATS},
+       {", ".join(f"CAST(NULL AS DOUBLE) AS {m}" for m in _MEASURES)}, served_before
+FROM ordered r JOIN daily d ON d.city = r.city AND d.date = r.date
+UNION ALL
+SELECT r.city, event, event_date, date_from, date_to, 'weather', r.date, NULL, NULL, NULL, NULL, NULL, NULL,
+       {_VALUES}, served_before
+FROM ordered r JOIN daily_weather w ON w.city = r.city AND w.date = r.date"""
+
+CITY_CSV_EXCHANGE_SQL = CITY_DAY_CHAIN + f"""
+SELECT 'pollution' AS kind, city, date, measure, value
+FROM (SELECT city, date, {STATS} FROM daily) UNPIVOT INCLUDE NULLS (value FOR measure IN ({STATS}))
+UNION ALL
+SELECT 'weather', city, date, measure, value
+FROM (SELECT city, date, {_VALUES} FROM daily_weather) UNPIVOT INCLUDE NULLS (value FOR measure IN ({_VALUES}))"""
+
 QUERIES = {
+    "serve_requests": SERVE_REQUESTS_SQL,
+    "city_csv_exchange": CITY_CSV_EXCHANGE_SQL,
     "station_uptime": STATION_UPTIME_SQL,
     "ingest_readings": INGEST_READINGS_SQL,
     "stream_ingest_readings": INGEST_READINGS_SQL,

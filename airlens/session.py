@@ -79,3 +79,21 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Removes a folder that the caller itself has made in this run."""
     fs, hpath = _file_system(spark, path)
     fs.delete(hpath, True)
+
+
+def visible_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files directly in a folder."""
+    fs, hpath = _file_system(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath)
+                  if s.isFile() and s.getPath().getName()[0] not in "._")
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Moves the file ``source`` to ``target``, in place of a file there, in one step."""
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    source_path, target_path = hadoop.Path(source), hadoop.Path(target)
+    files = hadoop.FileContext.getFileContext(source_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(source_path, target_path, overwrite)

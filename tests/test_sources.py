@@ -7,26 +7,28 @@ import tempfile
 from pyspark.sql import functions as F
 
 from airlens.functions import parsing
-from airlens.plans import common as C
 from airlens.sources import csv_store
+from airlens.sources.schemas import DAILY_POLLUTION, DAILY_STATS
 
 UTC = dt.timezone.utc
 
 
-def test_daily_csv_round_trip(spark, data_root):
-    t = C.tables(spark, os.path.join(data_root, "sf0.001"))
-    daily = C.daily_pollution(t)
-    folder = tempfile.mkdtemp(prefix="airlens-csv-")
+def test_daily_csv_round_trip(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    names = ["Åby", "åby", "Aby", " Åby", "Å  by", "50% Town", "A%20B", "a+b", "x/y", "q=1, r"]
+    rows = [(n, dt.date(2021, 1, d), 0.1 + i, None, 1e-17 * d, 12345678.9, -0.0, None)
+            for i, n in enumerate(names) for d in (2, 1)]
+    daily = spark.createDataFrame(rows, DAILY_POLLUTION)
+    csv_store.write_daily_csv(daily.withColumn("pm10_mean", F.lit(7.0)), folder)
     csv_store.write_daily_csv(daily, folder)
-    back = csv_store.read_written_csv(spark, folder, "pollution")
-    key = ["city", "date"]
-    got = sorted(tuple(r) for r in back.select(*daily.columns).collect())
-    want = sorted(tuple(r) for r in daily.collect())
-    assert len(got) == len(want)
-    for a, b in zip(got, want):
-        assert a[:2] == b[:2]
-        assert all((x is None and y is None) or abs(x - y) < 1e-9 for x, y in zip(a[2:], b[2:]))
-    assert back.select(*key).distinct().count() == back.count()
+    files = {f for f in os.listdir(folder) if f.endswith(".csv")}
+    assert files == {n.replace("/", "%2F") + ".csv" for n in names}
+    with open(os.path.join(folder, "Åby.csv"), encoding="utf-8") as f:
+        assert f.read().splitlines() == [
+            "date," + ",".join(DAILY_STATS), "2021-01-01,0.1,,1.0E-17,1.23456789E7,-0.0,",
+            "2021-01-02,0.1,,2.0E-17,1.23456789E7,-0.0,"]
+    back = csv_store.read_daily_csv(spark, folder, "pollution", exact_names=True)
+    assert sorted(map(str, back.collect())) == sorted(map(str, daily.collect()))
 
 
 def test_city_named_csv_files_bind_by_header(spark):
@@ -50,11 +52,11 @@ def test_legacy_csv_layouts_stack_by_name(spark):
     # Made-up older files: one with PM10 only, one with both pollutants.
     with open(os.path.join(folder, "North.csv"), "w") as f:
         f.write("ID,Date,pm10_mean,pm10_max,pm10_min\n0,2021-01-01,10,20,-1\n1,2021-01-02,11,21,2\n")
-    with open(os.path.join(folder, "MEXICO%20STATE.csv"), "w") as f:
+    with open(os.path.join(folder, "NORTH%20SHORE.csv"), "w") as f:
         f.write("ID,Date,pm10_mean,pm25_mean,pm10_max,pm25_max,pm10_min,pm25_min\n"
                 "0,2020-10-05,30,20,60,40,5,3\n")
     rows = sorted(csv_store.read_legacy_csv(spark, folder).collect(), key=lambda r: (r.city, r.date))
-    assert [(r.city, r.id) for r in rows] == [("MEXICO STATE", 0), ("North", 0), ("North", 1)]
+    assert [(r.city, r.id) for r in rows] == [("NORTH SHORE", 0), ("North", 0), ("North", 1)]
     assert rows[1].pm25_mean is None and rows[1].pm10_min == -1.0
     assert rows[0].pm25_max == 40.0
 
