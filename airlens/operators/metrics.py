@@ -92,3 +92,28 @@ def approx_roc_auc(scores: DataFrame, score: str = "prob", label: str = "is_poll
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
     )
+
+
+def warning_rates(scores: DataFrame, path: str, score: str = "prob", label: str = "is_pollution") -> DataFrame:
+    """``scores`` with what warning on every row that scores at least as high would give.
+
+    Adds ``warned`` (share of all rows), ``tpr``, ``fpr`` (shares of the rows of either label;
+    NULL if there are none) and ``precision``.  Distinct scores are counted and dealt out in
+    ranges; each range is summed up on its own, from what all higher ranges hold, so the one
+    curve over all rows needs no single task.  The ranges are written to ``path``.
+    """
+    spark = scores.sparkSession
+    counts = scores.groupBy(score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    (counts.repartitionByRange(F.desc(score)).withColumn("part", F.spark_partition_id()).write.parquet(path))
+    ranges = spark.read.parquet(path)
+    before, pos, neg = [], 0, 0
+    for r in ranges.groupBy("part").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).orderBy("part").collect():
+        before.append((r["part"], pos, neg))
+        pos, neg = pos + r["pos"], neg + r["neg"]
+    ranges = ranges.join(spark.createDataFrame(before, "part INT, pos_before LONG, neg_before LONG"), "part")
+    down = W.partitionBy("part").orderBy(F.desc(score))
+    caught, false = (F.sum(c).over(down) + F.col(f"{c}_before") for c in ("pos", "neg"))
+    curve = ranges.select(
+        score, ((caught + false) / F.lit(pos + neg)).alias("warned"), F.try_divide(caught, F.lit(pos)).alias("tpr"),
+        F.try_divide(false, F.lit(neg)).alias("fpr"), (caught / (caught + false)).alias("precision"))
+    return scores.join(curve, score)

@@ -62,3 +62,35 @@ def daily_weather(weather_daily: DataFrame, weather_stations: DataFrame, centers
     ])
     cal = calendar_days(cand, start, end)
     return cal.join(picked, ["city", "date"], "left").select("city", "date", *measures)
+
+
+CROSS_CHECKED = ["tavg", "prcp", "wspd", "wpgt", "pres"]
+
+
+def weather_cross_check(weather_daily: DataFrame, weather_stations: DataFrame, radius_km: float = 35.0,
+                        lapse_per_km: float = 6.5) -> DataFrame:
+    """Each station's measures beside what its neighbours alone would have told.
+
+    ``nearest`` is the value of the nearest other station that reported the measure that day;
+    ``interpolated`` their mean weighted by 1 / distance squared (distances under 1 km count
+    as 1).  For the mean temperature, neighbours' values are first moved to the station's
+    elevation, ``lapse_per_km`` degrees less for each km up; not if either elevation is
+    missing.  Both are NULL without neighbours.
+    """
+    rows = latest_weather_rows(weather_daily).unpivot(
+        ["wx_station_id", F.col("time").alias("date")], CROSS_CHECKED, "measure", "observed").where("observed IS NOT NULL")
+    places = weather_stations.select("wx_station_id", "latitude", "longitude", "elevation")
+    pairs = within_radius(places, places.toDF("other", "latitude", "longitude", "height"), radius_km,
+                          center_key="other", keep_center=("height",)).where("wx_station_id <> other")
+    pairs = pairs.select("wx_station_id", "other", "distance_km",
+                         F.coalesce((F.col("height") - F.col("elevation")) / 1000, F.lit(0.0)).alias("descent"))
+    told = rows.withColumnsRenamed({"wx_station_id": "other", "observed": "value"}).join(pairs, "other")
+    weight = 1 / F.pow(F.greatest("distance_km", F.lit(1.0)), F.lit(2))
+    moved = F.col("value") + F.when(F.col("measure") == "tavg", F.col("descent") * lapse_per_km).otherwise(0.0)
+    estimates = told.groupBy("wx_station_id", "date", "measure").agg(
+        F.count("value").alias("n"), F.min_by("value", F.struct("distance_km", "other")).alias("nearest"),
+        (F.sum(moved * weight) / F.sum(weight)).alias("interpolated"))
+    known = rows.join(weather_stations.select("wx_station_id").distinct(), "wx_station_id", "left_semi")
+    return known.join(estimates, ["wx_station_id", "date", "measure"], "left").select(
+        "wx_station_id", "date", "measure", "observed", F.coalesce("n", F.lit(0)).alias("n_neighbours"),
+        "nearest", "interpolated")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airlens.functions.labels import safe_log
 from airlens.operators import analysis as A
+from airlens.operators import bootstrap
 from airlens.plans import common as C
 from airlens.session import run_dir
 from airlens.sources import table_path
@@ -116,3 +119,15 @@ def event_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean daily PM10 before against on/after each event, inside its window."""
     t = C.tables(spark, base_dir)
     return A.event_effect(t.city_events, C.daily_pollution(t))
+
+
+def chart_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bootstrap intervals for PM10 by month, weekday and weekend, and for its lines on the weather."""
+    days = C.city_day_table(C.tables(spark, base_dir))
+    bars = F.array(*[F.struct(F.lit(chart).alias("chart"), F.col(x).cast("double").alias("x"), F.col("pm10_mean").alias("y"))
+                     for chart, x in (("month", "month"), ("weekday", "day"), ("weekend", "is_weekend"))])
+    lines = F.array(*[F.struct(F.lit(model).alias("chart"), F.col(x).cast("double").alias("x"),
+                               (safe_log(F.col(y)) if logged else F.col(y)).alias("y"))
+                      for model, (y, x, logged) in A.TREND_MODELS.items()])
+    points = days.select("city", F.inline(F.concat(bars, lines))).where("x IS NOT NULL AND y IS NOT NULL")
+    return bootstrap.chart_intervals(points, list(A.TREND_MODELS))

@@ -595,7 +595,116 @@ UNION ALL
 SELECT 'weather', city, date, measure, value
 FROM (SELECT city, date, {_VALUES} FROM daily_weather) UNPIVOT INCLUDE NULLS (value FOR measure IN ({_VALUES}))"""
 
+_PM_CHAIN = _with(RESOLVED_CTES, VALID_CTE, CLEAN_CTE) + f"""
+, pm AS (SELECT * FROM clean WHERE parameter IN ('pm10', 'pm25')),
+placed AS (
+    SELECT r.city, p.* FROM pm p JOIN resolved r
+    ON {_dist('p.latitude', 'p.longitude', 'r.latitude', 'r.longitude')} <= 5.0
+)"""
+
+LAST_24H_STATUS_SQL = _PM_CHAIN + """
+, hours AS (
+    SELECT city, parameter, value, unnest(range(0, 24)) + CAST(ceil(epoch_us(ts_utc) / 3600000000) AS BIGINT) AS h
+    FROM placed WHERE entity = 'government'
+),
+means AS (
+    SELECT city, make_timestamptz(h * 3600000000) AS hour_utc,
+           avg(value) FILTER (WHERE parameter = 'pm10') AS pm10_24h,
+           avg(value) FILTER (WHERE parameter = 'pm25') AS pm25_24h, count(*) AS n_readings
+    FROM hours GROUP BY city, h
+)
+SELECT *, coalesce(round(pm10_24h, 6) > 40, false) OR coalesce(round(pm25_24h, 6) > 30, false) AS is_dangerous
+FROM means"""
+
+SENSOR_AGREEMENT_SQL = _PM_CHAIN + """
+, official AS (
+    SELECT city, parameter, local_date, avg(value) AS g FROM placed WHERE entity = 'government' GROUP BY ALL
+),
+own AS (
+    SELECT city, station_id, parameter, local_date, avg(value) AS s FROM placed
+    WHERE entity <> 'government' GROUP BY ALL
+)
+SELECT city, station_id, parameter, count(*) AS n_days, count(g) AS n_paired, avg(s - g) AS bias,
+       avg(abs(s - g)) AS mean_abs_diff,
+       CASE WHEN count(DISTINCT round(g, 6)) > 1
+             AND count(DISTINCT round(s, 6)) FILTER (WHERE g IS NOT NULL) > 1 THEN corr(s, g) END AS correlation
+FROM own LEFT JOIN official USING (city, parameter, local_date) GROUP BY city, station_id, parameter"""
+
+SUSPECT_READINGS_SQL = _PM_CHAIN + f"""
+, days AS (SELECT DISTINCT station_id, parameter, local_date FROM pm),
+near AS (
+    SELECT d.*, p.value FROM days d JOIN pm p USING (station_id, parameter)
+    WHERE p.local_date BETWEEN d.local_date - 15 AND d.local_date + 15
+),
+middle AS (SELECT station_id, parameter, local_date, median(value) AS m FROM near GROUP BY ALL),
+spread AS (
+    SELECT station_id, parameter, local_date, m, median(abs(value - m)) AS s
+    FROM near JOIN middle USING (station_id, parameter, local_date) GROUP BY ALL
+),
+high AS (
+    SELECT station_id, parameter, ts_utc, value, m AS median_value, round(m + 10 * s, 6) AS limit_value
+    FROM pm JOIN spread USING (station_id, parameter, local_date) WHERE s > 0 AND value > round(m + 10 * s, 6)
+),
+place AS (SELECT station_id, coordinates.latitude AS lat, coordinates.longitude AS lon FROM stations)
+SELECT h.*, EXISTS (
+    SELECT 1 FROM high o JOIN place a ON a.station_id = h.station_id JOIN place b ON b.station_id = o.station_id
+    WHERE o.station_id <> h.station_id AND o.parameter = h.parameter
+      AND abs(epoch_us(o.ts_utc) - epoch_us(h.ts_utc)) <= 10800000000
+      AND {_dist('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 10.0) AS confirmed
+FROM high h"""
+
+_CHECKED = "tavg, prcp, wspd, wpgt, pres"
+WEATHER_CROSS_CHECK_SQL = WEATHER_CHAIN + f"""
+, long AS (
+    SELECT wx_station_id, time AS date, measure, value
+    FROM (SELECT wx_station_id, time, {_CHECKED} FROM wx_latest) UNPIVOT (value FOR measure IN ({_CHECKED}))
+),
+pairs AS (
+    SELECT a.wx_station_id, b.wx_station_id AS other, coalesce((b.elevation - a.elevation) / 1000, 0) AS descent,
+           {_dist('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS d
+    FROM weather_stations a JOIN weather_stations b ON a.wx_station_id <> b.wx_station_id
+),
+near AS (
+    SELECT p.wx_station_id, l.date, l.measure, l.value, d, other, 1 / pow(greatest(d, 1), 2) AS w,
+           CASE WHEN l.measure = 'tavg' THEN 6.5 * descent ELSE 0 END AS moved
+    FROM long l JOIN pairs p ON p.other = l.wx_station_id WHERE d <= 35.0
+),
+told AS (
+    SELECT wx_station_id, date, measure, count(*) AS n, arg_min(value, (d, other)) AS nearest,
+           sum((value + moved) * w) / sum(w) AS interpolated
+    FROM near GROUP BY ALL
+)
+SELECT l.wx_station_id, l.date, l.measure, l.value AS observed, coalesce(n, 0) AS n_neighbours, nearest, interpolated
+FROM long l LEFT JOIN told USING (wx_station_id, date, measure)
+WHERE l.wx_station_id IN (SELECT wx_station_id FROM weather_stations)"""
+
+SUGGEST_CITIES_SQL = r"""
+WITH used AS (
+    SELECT city, count(*) AS n FROM readings GROUP BY city
+    UNION ALL SELECT city, 0 FROM stations UNION ALL SELECT city, 0 FROM city_events
+),
+names AS (
+    SELECT city AS name, CAST(sum(n) AS BIGINT) AS n_readings FROM used
+    WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM cities) GROUP BY city
+),
+near AS (
+    SELECT name, c.city, levenshtein(trim(regexp_replace(strip_accents(lower(name)), '\s+', ' ', 'g')),
+                                     trim(regexp_replace(strip_accents(lower(c.city)), '\s+', ' ', 'g'))) AS d
+    FROM names, cities c
+),
+best AS (
+    SELECT name, list(city ORDER BY city) AS suggestions, d AS distance FROM near
+    WHERE d <= 2 GROUP BY name, d QUALIFY row_number() OVER (PARTITION BY name ORDER BY d) = 1
+)
+SELECT name, coalesce(suggestions, []) AS suggestions, CAST(distance AS INT) AS distance, n_readings
+FROM names LEFT JOIN best USING (name)"""
+
 QUERIES = {
+    "last_24h_status": LAST_24H_STATUS_SQL,
+    "sensor_agreement": SENSOR_AGREEMENT_SQL,
+    "suspect_readings": SUSPECT_READINGS_SQL,
+    "weather_cross_check": WEATHER_CROSS_CHECK_SQL,
+    "suggest_cities": SUGGEST_CITIES_SQL,
     "serve_requests": SERVE_REQUESTS_SQL,
     "city_csv_exchange": CITY_CSV_EXCHANGE_SQL,
     "station_uptime": STATION_UPTIME_SQL,

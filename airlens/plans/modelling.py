@@ -220,3 +220,14 @@ def event_weather_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each marked event's effect on PM10, apart from the weather's."""
     t = C.tables(spark, base_dir)
     return M.event_weather_effect(_city_day(t), t.city_events)
+
+
+def warning_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What warning at each possible probability would have caught and falsely raised, all cities pooled.
+
+    Every day is judged by a model that saw only earlier months.
+    """
+    root = run_dir(spark, "warning_thresholds")
+    forecast_backtest(spark, base_dir).drop("n_train").write.parquet(f"{root}/scores")
+    rated = MT.warning_rates(spark.read.parquet(f"{root}/scores"), f"{root}/counts")
+    return rated.select("city", "date", "is_pollution", "prob", "warned", "tpr", "fpr", "precision")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlens.operators import geo as G
+from airlens.operators import names as N
 from airlens.plans import common as C
 from airlens.session import run_dir
 
@@ -55,3 +57,21 @@ def clamp_start_date(spark: SparkSession, base_dir: str) -> DataFrame:
 def city_prefix_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry cities whose name starts with 'M' (case and accents count)."""
     return G.city_prefix_search(C.tables(spark, base_dir).cities, CITY_PREFIX)
+
+
+def suggest_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry cities that may be meant by names which the exact lookup rejects.
+
+    Names come from readings, stations and events; ``n_readings`` tells how many readings
+    carry each.
+    """
+    t = C.tables(spark, base_dir)
+    used = t.readings.groupBy("city").agg(F.count("*").alias("n"))
+    for other in (t.stations, t.city_events):
+        used = used.union(other.select("city", F.lit(0).cast("long")))
+    used = used.where("city IS NOT NULL").groupBy(F.col("city").alias("name")).agg(F.sum("n").alias("n_readings"))
+    unknown = used.join(t.cities.select(F.col("city").alias("name")), "name", "left_anti")
+    root = run_dir(spark, "suggest_cities")
+    unknown.write.parquet(f"{root}/unknown")
+    unknown = spark.read.parquet(f"{root}/unknown")
+    return N.suggest_cities(unknown, t.cities).join(unknown, "name")
