@@ -22,7 +22,7 @@ def plain_name(name: str) -> str:
 
 @F.pandas_udf(StringType())
 def _plain(names: pd.Series) -> pd.Series:
-    return names.map(plain_name)
+    return names.map(plain_name, na_action="ignore")
 
 
 def _shortened(text: Column) -> Column:
@@ -44,9 +44,10 @@ def suggest_cities(names: DataFrame, cities: DataFrame) -> DataFrame:
     Names are compared in lower case without accents.  Two texts that are two edits apart
     become equal after at most two deletions in each, so an equi-join on the shortened
     texts finds all candidates without comparing every name with every city.  Returns
-    ``name``, ``suggestions`` (in order; empty if none is near enough) and ``distance``.
+    ``name``, ``suggestions`` (in order; empty if none is near enough) and ``distance``.  Rows
+    without a name are left out.
     """
-    asked = names.select("name").distinct().withColumn("plain", _plain("name"))
+    asked = names.select("name").where("name IS NOT NULL").distinct().withColumn("plain", _plain("name"))
     registry = cities.select("city", _plain("city").alias("plain"))
     left = _index(asked.select("plain").distinct())
     right = _index(registry.select("plain").distinct()).withColumnRenamed("plain", "target")
