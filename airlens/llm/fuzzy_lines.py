@@ -170,14 +170,18 @@ def _shared(part: pa.Table) -> pa.Table:
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line as a string with one character per word, so that edits count words."""
+    """Each line as two strings with one character per word, so that edits count words.
+
+    The characters stem from different parts of a word's hash.  Lines must be alike in both
+    strings, which one pair of unlike words in 2**40 is by chance.
+    """
     for batch in batches:
         for _, _, hashes, ranges, keys in _line_rows(batch.column("text")):
-            letters = (hashes % np.uint64(0x5000)).astype("<u4") + 0x4E00
-            told = letters.tobytes().decode("utf-32-le")
+            told, again = (((hashes >> np.uint64(shift)) % np.uint64(1 << 20)).astype("<u4") + (1 << 16) for shift in (0, 20))
+            told, again = told.tobytes().decode("utf-32-le"), again.tobytes().decode("utf-32-le")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)),
-                 pa.array([told[a:b] for a, b in zip(ranges[:-1].tolist(), ranges[1:].tolist())], pa.string())],
+                 pa.array([told[a:b] + again[a:b] for a, b in zip(ranges[:-1].tolist(), ranges[1:].tolist())], pa.string())],
                 names=["key", "words"])
 
 
@@ -198,14 +202,19 @@ def _edit_distance(a: str, b: str) -> int:
     return distance
 
 
-def _bags(lines: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _halves(lines: pa.ChunkedArray) -> tuple[list[str], list[str]]:
+    """The two strings of each line."""
+    both = lines.to_pylist()
+    return [t[:len(t) // 2] for t in both], [t[len(t) // 2:] for t in both]
+
+
+def _bags(told: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Line and code of every word; the repeats of a word in its line have codes of their own."""
-    told = lines.to_pylist()
     line = np.repeat(np.arange(len(told)), [len(t) for t in told])
     code = line << 32 | np.frombuffer("".join(told).encode("utf-32-le"), "<u4").astype(np.int64)
     code.sort()
     repeat = np.arange(len(code)) - np.searchsorted(code, code)
-    return line, (code & 0xFFFF) | repeat << 16
+    return line, (code & 0x1FFFFF) | repeat << 21
 
 
 def _likeness(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -215,14 +224,16 @@ def _likeness(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         if left.num_rows and right.num_rows:
             # Sorted by length, the lines that can be near one are neighbours.
             right = right.take(pc.sort_indices(pc.utf8_length(right["value"])))
-            holder, codes = _bags(right["value"])
+            theirs, theirs_again = _halves(right["value"])
+            holder, codes = _bags(theirs)
             n = right.num_rows + 1
             held = np.sort(codes * n + holder)
-            theirs, groups = right["value"].to_pylist(), right["own"].to_numpy()
+            groups = right["own"].to_numpy()
             sizes, nodes = np.array([len(t) for t in theirs]), right["node"].to_pylist()
-            line, mine = _bags(left["value"])
+            ours, ours_again = _halves(left["value"])
+            line, mine = _bags(ours)
             ends = np.searchsorted(line, np.arange(left.num_rows + 1))
-            for i, (node, own, text) in enumerate(zip(*(left[c].to_pylist() for c in ("node", "own", "value")))):
+            for i, (node, own, text) in enumerate(zip(left["node"].to_pylist(), left["own"].to_pylist(), ours)):
                 a = np.searchsorted(100 * sizes, percent * len(text))
                 b = np.searchsorted(percent * sizes, 100 * len(text), "right")
                 row = mine[ends[i]:ends[i + 1]] * n
@@ -234,7 +245,8 @@ def _likeness(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 near = (longer - np.bincount(held[at] % n - a, minlength=b - a) <= most) & (groups[a:b] != own)
                 linked = set()
                 for j in (np.flatnonzero(near) + a).tolist():
-                    if groups[j] not in linked and _edit_distance(text, theirs[j]) <= most[j - a]:
+                    if (groups[j] not in linked and _edit_distance(text, theirs[j]) <= most[j - a]
+                            and _edit_distance(ours_again[i], theirs_again[j]) <= most[j - a]):
                         linked.add(groups[j])
                         found.append((node, nodes[j]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
@@ -284,7 +296,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
                       "shared")
 
     def spelt(nodes: DataFrame) -> DataFrame:
-        """Adds ``value``: each line's words, one character for each."""
+        """Adds ``value``: each line's words, one character for each, in both spellings."""
         at = firsts.selectExpr("key AS node", "at.doc_id AS doc_id")
         wanted = saved(nodes.select("node").distinct().join(at, "node"), "wanted")
         held = saved(wanted.select("doc_id").distinct(), "wanted")
@@ -300,7 +312,8 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         told = saved(spelt(pairs.selectExpr("a AS node").union(pairs.select("b")).distinct()), "spelt")
         most = f"CAST(greatest(n_a, n_b) * {100 - percent} DIV 100 AS INT)"
         return (pairs.join(told.toDF("a", "w_a"), "a").join(told.toDF("b", "w_b"), "b")
-                .where(f"levenshtein(w_a, w_b, {most}) >= 0").select("a", "b"))
+                .where(" AND ".join(f"levenshtein({part}(w_a, n_a), {part}(w_b, n_b), {most}) >= 0"
+                                    for part in ("left", "right"))).select("a", "b"))
 
     with _brief_shuffles(spark):
         groups = link_groups(index, confirm, _likeness(percent), spelt, by_bucket=True)

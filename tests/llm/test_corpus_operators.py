@@ -184,6 +184,13 @@ def test_every_changed_copy_of_a_middling_line_goes(spark):
     assert {x.doc_id: x.first_doc for x in got} == {i: i - 1 for i in range(1, 2400, 2)}
 
 
+def test_lines_that_differ_in_two_of_ten_words_stay(spark):
+    # Of a thousand numbered words, no two may count as the same word.
+    same = "one two three four five six seven eight"
+    lines = [f"{same} term{i} w{i}" for i in range(1000)]
+    assert fuzzy_lines.repeated_lines(docs(spark, list(enumerate(lines)))).count() == 0
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, " ".join((["red", "blue"] if i % 4 else ["sol", "mar"]) * 20)) for i in range(80)] + [(90, None)]
     labelled = spark.createDataFrame([(i, "a" if i % 4 else "b") for i in range(80)], "doc_id long, domain string")
