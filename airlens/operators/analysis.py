@@ -189,7 +189,7 @@ def table_profile(named_tables: dict) -> DataFrame:
         cols = df.columns
         agg = df.agg(
             F.count(F.lit(1)).alias("n_rows"),
-            *[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(cols)],
+            *[F.count(F.col("`" + c.replace("`", "``") + "`")).alias(f"c{i}") for i, c in enumerate(cols)],
         )
         meta = F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"),

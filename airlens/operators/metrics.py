@@ -1,4 +1,4 @@
-"""ROC curves and areas under them, exact per group or bucketed over everything.
+"""ROC curves and areas under them, exact per group and over everything.
 
 Scores are first counted per distinct value (map-side combined); the
 ordered window then runs over distinct scores of one group, not over rows.
@@ -36,17 +36,15 @@ def roc_curve(scores: DataFrame, group_cols=("city",), score: str = "prob",
     """One point per distinct score (ties share a point) plus the (+Infinity, 0, 0) start."""
     groups = list(group_cols)
     cum = _cumulative(_score_counts(scores, groups, score, label), groups)
-    points = cum.select(
-        *groups,
-        F.col("_s").alias("threshold"),
+    point = F.struct(
+        F.col("_s").cast("double").alias("threshold"),
         F.try_divide(F.col("_cneg").cast("double"), F.col("_N")).alias("fpr"),
         F.try_divide(F.col("_cpos").cast("double"), F.col("_P")).alias("tpr"),
     )
-    start = scores.select(*groups).distinct().select(
-        *groups, F.lit(float("inf")).alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
-    )
-    return start.unionByName(points)
+    start = F.struct(F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    is_highest = (F.col("_cpos") == F.col("_pos")) & (F.col("_cneg") == F.col("_neg"))
+    points = F.when(is_highest, F.array(start, point)).otherwise(F.array(point))
+    return cum.select(*groups, F.explode(points).alias("p")).select(*groups, "p.*")
 
 
 def roc_auc(scores: DataFrame, group_cols=("city",), score: str = "prob",
@@ -68,43 +66,17 @@ def roc_auc(scores: DataFrame, group_cols=("city",), score: str = "prob",
     )
 
 
-def approx_roc_auc(scores: DataFrame, score: str = "prob", label: str = "is_pollution",
-                   buckets: int = 1 << 20) -> DataFrame:
-    """Pooled AUC from a score histogram with ``buckets`` equal-width bins on [0, 1].
+def _summed_ranges(scores: DataFrame, path: str, score: str, label: str) -> tuple[DataFrame, int, int]:
+    """Distinct scores with the positives and negatives at or above them, and both totals.
 
-    The histogram is a partially aggregated group-by, bounded by the bucket
-    count however many rows are scored; within a bin, pairs count half,
-    which bounds the error by the share of positive-negative pairs that
-    share a bin.
-    """
-    b = F.least(F.floor(F.col(score) * F.lit(buckets)), F.lit(buckets - 1)).cast("long")
-    binned = scores.select(b.alias("_bin"), label)
-    counts = _score_counts(binned, [], "_bin", label)
-    down = W.orderBy(F.col("_s").desc()).rowsBetween(W.unboundedPreceding, 0)
-    cum = counts.withColumn("_cpos", F.sum("_pos").over(down))
-    above = F.col("_cpos") - F.col("_pos")
-    agg = cum.agg(
-        F.sum(F.col("_neg") * (above + F.col("_pos") * F.lit(0.5))).alias("_area"),
-        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
-    )
-    return agg.select(
-        F.try_divide(F.col("_area"), F.col("n_pos").cast("double") * F.col("n_neg")).alias("auc"),
-        F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
-        F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
-    )
-
-
-def warning_rates(scores: DataFrame, path: str, score: str = "prob", label: str = "is_pollution") -> DataFrame:
-    """``scores`` with what warning on every row that scores at least as high would give.
-
-    Adds ``warned`` (share of all rows), ``tpr``, ``fpr`` (shares of the rows of either label;
-    NULL if there are none) and ``precision``.  Distinct scores are counted and dealt out in
-    ranges; each range is summed up on its own, from what all higher ranges hold, so the one
-    curve over all rows needs no single task.  The ranges are written to ``path``.
+    Distinct scores are counted and dealt out in ranges, which are written to ``path``;
+    each range is summed up on its own, from what all higher ranges hold, so one order over
+    all rows needs no single task.
     """
     spark = scores.sparkSession
-    counts = scores.groupBy(score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    (counts.repartitionByRange(F.desc(score)).withColumn("part", F.spark_partition_id()).write.parquet(path))
+    is_pos = F.col(label) == 1
+    counts = scores.groupBy(score).agg(F.count_if(is_pos).alias("pos"), F.count_if(~is_pos).alias("neg"))
+    counts.repartitionByRange(F.desc(score)).withColumn("part", F.spark_partition_id()).write.parquet(path)
     ranges = spark.read.parquet(path)
     before, pos, neg = [], 0, 0
     for r in ranges.groupBy("part").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).orderBy("part").collect():
@@ -112,7 +84,30 @@ def warning_rates(scores: DataFrame, path: str, score: str = "prob", label: str
         pos, neg = pos + r["pos"], neg + r["neg"]
     ranges = ranges.join(spark.createDataFrame(before, "part INT, pos_before LONG, neg_before LONG"), "part")
     down = W.partitionBy("part").orderBy(F.desc(score))
-    caught, false = (F.sum(c).over(down) + F.col(f"{c}_before") for c in ("pos", "neg"))
+    return ranges.select(score, "pos", "neg", *[(F.sum(c).over(down) + F.col(f"{c}_before")).alias(f"{c}_above")
+                                                for c in ("pos", "neg")]), pos, neg
+
+
+def pooled_roc_auc(scores: DataFrame, path: str, score: str = "prob", label: str = "is_pollution") -> DataFrame:
+    """Exact area under the one ROC curve of all rows; NULL unless both labels occur.
+
+    Ordered ranges of distinct scores are written to ``path``.
+    """
+    ranges, pos, neg = _summed_ranges(scores, path, score, label)
+    area = F.sum(F.col("neg") * (F.col("pos_above") - F.col("pos") * 0.5))
+    return ranges.agg(F.try_divide(area, F.lit(float(pos) * neg)).alias("auc"),
+                      F.lit(pos).cast("bigint").alias("n_pos"), F.lit(neg).cast("bigint").alias("n_neg"))
+
+
+def warning_rates(scores: DataFrame, path: str, score: str = "prob", label: str = "is_pollution") -> DataFrame:
+    """``scores`` with what warning on every row that scores at least as high would give.
+
+    Adds ``warned`` (share of all rows), ``tpr``, ``fpr`` (shares of the rows of either label;
+    NULL if there are none) and ``precision``.  Ordered ranges of distinct scores are
+    written to ``path``.
+    """
+    ranges, pos, neg = _summed_ranges(scores, path, score, label)
+    caught, false = F.col("pos_above"), F.col("neg_above")
     curve = ranges.select(
         score, ((caught + false) / F.lit(pos + neg)).alias("warned"), F.try_divide(caught, F.lit(pos)).alias("tpr"),
         F.try_divide(false, F.lit(neg)).alias("fpr"), (caught / (caught + false)).alias("precision"))

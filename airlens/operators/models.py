@@ -182,6 +182,38 @@ def monthly_backtest(rows: DataFrame, features, label: str = "is_pollution") ->
         score_months, f"city STRING, date DATE, {label} INT, prob DOUBLE, n_train BIGINT")
 
 
+def forecasts_as_of(rows: DataFrame, days: DataFrame, features, label: str = "is_pollution") -> DataFrame:
+    """Forecasts for chosen cities and dates by classifiers that saw only days until then.
+
+    ``rows`` are labelled city-days.  ``days`` has ``city``, ``as_of``, the forecast
+    ``date`` and its features.  Returns these keys, ``n_train`` (the city's rows up to and
+    including ``as_of``), ``has_model`` (both labels occur among them) and ``prob``, NULL
+    without a model or if a feature is NULL.  A city's rows, at most one per calendar
+    day, meet all its requests in one group, and each ``as_of`` is fitted once.
+    """
+    names = list(features)
+
+    def forecast(known: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("date", ignore_index=True)
+        x, y = known[names].to_numpy(dtype=float), known[label].to_numpy(dtype=float)
+        asked = asked.sort_values(["as_of", "date"], ignore_index=True)
+        n_train = known["date"].searchsorted(asked["as_of"], side="right")
+        wanted, prob = asked[names].to_numpy(dtype=float), np.full(len(asked), np.nan)
+        has_model = np.zeros(len(asked), dtype=bool)
+        for n in np.unique(n_train):
+            beta = newton_logit(x[:n], y[:n])
+            if beta is not None:
+                rated = n_train == n
+                has_model[rated] = True
+                prob[rated] = 1.0 / (1.0 + np.exp(-(beta[0] + wanted[rated] @ beta[1:])))
+        return asked[["city", "as_of", "date"]].assign(n_train=n_train, has_model=has_model, prob=prob)
+
+    found = rows.select("city", "date", label, *names).groupBy("city").cogroup(
+        days.select("city", "as_of", "date", *names).groupBy("city")).applyInPandas(
+        forecast, "city STRING, as_of DATE, date DATE, n_train BIGINT, has_model BOOLEAN, prob DOUBLE")
+    return found.withColumn("prob", F.nanvl("prob", F.lit(None).cast("double")))
+
+
 def event_weather_effect(city_day: DataFrame, events: DataFrame) -> DataFrame:
     """PM10 on the days after each event against what the city's weather lets expect.
 

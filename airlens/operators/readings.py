@@ -149,27 +149,28 @@ def dedup_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def station_uptime(clean: DataFrame) -> DataFrame:
+def _with_local_hour(raw: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
+    """Clean readings with ``hour``, the hour written in the local time of the reading."""
+    hour = F.substring("ts_local", 12, 2).cast("int").alias("hour")
+    columns = [*columns, "hour"]
+    return latest_per_key(valid_rows(raw, hour).select(*columns), columns)
+
+
+def station_uptime(raw: DataFrame) -> DataFrame:
     """Per station, parameter and local month: readings, hours with a reading, and uptime.
 
-    Hours are whole UTC hours of ``ts_utc`` (zone independent); a month is
-    the calendar month of the reading's local date.  The distinct hours are
-    found with a first aggregation on (station, parameter, month, hour),
-    which combines map-side, so a station with a large share of all rows is
-    spread over many tasks before the per-month count.
+    Hours are those of the station's own clock, 24 a day, so uptime never passes 1
+    in any time zone; the hour that summer time skips counts as missing, the one it
+    repeats counts once.  The distinct hours are found with a first aggregation on
+    (station, parameter, day, hour), which combines map-side, so a station with a
+    large share of all rows is spread over many tasks before the per-month count.
     """
-    hours = clean.select(
-        "station_id", "parameter",
-        F.year("local_date").cast("int").alias("year"),
+    clean = _with_local_hour(raw, [*READING_KEY, "value", "received_at", "local_date"])
+    hours = clean.groupBy("station_id", "parameter", "local_date", "hour").agg(F.count(F.lit(1)).alias("n"))
+    per_month = hours.groupBy(
+        "station_id", "parameter", F.year("local_date").cast("int").alias("year"),
         F.month("local_date").cast("int").alias("month"),
-        F.floor(F.unix_seconds("ts_utc") / 3600).alias("_hour"),
-    ).groupBy("station_id", "parameter", "year", "month", "_hour").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_month = hours.groupBy("station_id", "parameter", "year", "month").agg(
-        F.sum("_n").cast("bigint").alias("n_readings"),
-        F.count(F.lit(1)).cast("bigint").alias("n_hours"),
-    )
+    ).agg(F.sum("n").cast("bigint").alias("n_readings"), F.count(F.lit(1)).cast("bigint").alias("n_hours"))
     days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
     return per_month.withColumn("hours_in_month", (days * 24).cast("int")).withColumn(
         "uptime", F.col("n_hours") / F.col("hours_in_month")
@@ -184,8 +185,7 @@ def hourly_levels(raw: DataFrame, stations: DataFrame) -> DataFrame:
     summer time is followed.  Units are kept apart.  Readings are summed up before
     they meet the station list.
     """
-    hour = F.substring("ts_local", 12, 2).cast("int").alias("hour")
-    clean = latest_per_key(valid_rows(raw, hour), CLEAN_COLUMNS + ["hour"])
+    clean = _with_local_hour(raw)
     levels = clean.where("entity = 'government'").groupBy("station_id", "parameter", "unit", "hour").agg(
         F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("n_readings"))
     places = stations.select("station_id", "coordinates.latitude", "coordinates.longitude").where(

@@ -47,13 +47,13 @@ def daily_weather(weather_daily: DataFrame, weather_stations: DataFrame, centers
     Each measure comes from the nearest candidate that reported it that day
     (ties: smaller station id); nothing is interpolated, and a day nobody
     reported is a row of NULLs.  The candidate table is small and bounded by
-    cities x nearby stations, so it is broadcast; the station-day rows are
-    aggregated once on (city, date).
+    cities x nearby stations, so it is broadcast; rows of other stations go before
+    any shuffle, and the rest are aggregated once on (city, date).
     """
     cand = weather_candidates(weather_stations, centers, radius_km)
-    rows = latest_weather_rows(
-        weather_daily.where(F.col("time").between(F.lit(start), F.lit(end))), measures
-    )
+    near = weather_daily.where(F.col("time").between(F.lit(start), F.lit(end))).join(
+        cand.select("wx_station_id").distinct(), "wx_station_id", "left_semi")
+    rows = latest_weather_rows(near, measures)
     joined = rows.join(cand, "wx_station_id", "inner")
     picked = joined.groupBy("city", F.col("time").alias("date")).agg(*[
         F.expr(f"min_by({m}, CASE WHEN {m} IS NOT NULL THEN struct(distance_km, wx_station_id) END)")

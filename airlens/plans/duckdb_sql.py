@@ -559,14 +559,15 @@ SELECT city, date, is_pollution, wspd,
          "October", "November", "December"], start=2)) + """
 FROM city_day WHERE wspd IS NOT NULL"""
 
-STATION_UPTIME_SQL = _with(VALID_CTE, CLEAN_CTE) + """
+STATION_UPTIME_SQL = _with(VALID_CTE.replace("SELECT ", "SELECT CAST(substr(ts_local, 12, 2) AS INTEGER) AS hour, ", 1),
+                           CLEAN_CTE) + """
 SELECT station_id, parameter, year, month, sum(n) AS n_readings, count(*) AS n_hours,
        CAST(day(last_day(make_date(year, month, 1))) * 24 AS INTEGER) AS hours_in_month,
        count(*) / (day(last_day(make_date(year, month, 1))) * 24.0) AS uptime
 FROM (SELECT station_id, parameter, CAST(year(local_date) AS INTEGER) AS year,
              CAST(month(local_date) AS INTEGER) AS month,
-             floor(epoch(ts_utc) / 3600) AS hour, count(*) AS n
-      FROM clean GROUP BY 1, 2, 3, 4, 5)
+             local_date, hour, count(*) AS n
+      FROM clean GROUP BY ALL)
 GROUP BY station_id, parameter, year, month"""
 
 _VALUES = ", ".join(_MEASURES)

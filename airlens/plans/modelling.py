@@ -94,8 +94,9 @@ def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pooled AUC over all scored city-days from a fine score histogram."""
-    return MT.approx_roc_auc(_scores(C.tables(spark, base_dir)))
+    """Area under the ROC curve of all scored city-days pooled; exact, so within any error allowed."""
+    root = run_dir(spark, "approx_roc_auc")
+    return MT.pooled_roc_auc(_scores(C.tables(spark, base_dir)), f"{root}/counts")
 
 
 def forecast_rows(weather: DataFrame, coefs: DataFrame, as_of: dt.date = AS_OF,
@@ -216,6 +217,36 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.monthly_backtest(M.design_matrix(_city_day(C.tables(spark, base_dir))), M.DESIGN_FEATURES)
 
 
+def forecast_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polluted-day probability on the two days after each event date, in the event's city.
+
+    Each forecast comes from a model that saw only days until the event date, so it can be
+    repeated later with the same result.  ``status`` says why a ``prob`` is missing:
+    'unknown_city' (not in the registry), 'no_model' (too few kinds of days until then) or
+    'no_weather' (no wind speed for the date).
+    """
+    t = C.tables(spark, base_dir)
+    asked = t.city_events.select("city", F.col("event_date").alias("as_of")).dropna().distinct()
+    return requested_forecasts(asked, M.design_matrix(_city_day(t)), C.daily_weather(t), t.cities)
+
+
+def requested_forecasts(asked: DataFrame, training: DataFrame, weather: DataFrame, cities: DataFrame,
+                        horizon: int = HORIZON) -> DataFrame:
+    """Forecasts for the ``horizon`` days after each requested (``city``, ``as_of``)."""
+    days = asked.select("city", "as_of", F.explode(F.sequence(
+        F.date_add("as_of", 1), F.date_add("as_of", horizon))).alias("date"))
+    days = days.join(weather.select("city", "date", "wspd"), ["city", "date"], "left")
+    days = M.encode(with_calendar(days), M.DESIGN_FEATURES, keep=("city", "as_of", "date"))
+    key = ["city", "as_of", "date"]
+    registry = cities.select("city").distinct().withColumn("registered", F.lit(True))
+    found = (M.forecasts_as_of(training, days, M.DESIGN_FEATURES)
+             .join(days.select(*key, "wspd"), key).join(registry, "city", "left"))
+    status = (F.when(F.col("registered").isNull(), "unknown_city").when(~F.col("has_model"), "no_model")
+              .when(F.col("wspd").isNull(), "no_weather").otherwise("ok"))
+    return found.withColumn("status", status).select(
+        *key, "wspd", F.when(F.col("status") == "ok", F.col("prob")).alias("prob"), "n_train", "status")
+
+
 def event_weather_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each marked event's effect on PM10, apart from the weather's."""
     t = C.tables(spark, base_dir)

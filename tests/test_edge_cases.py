@@ -227,13 +227,13 @@ def test_trend_line_matches_least_squares(spark):
     assert math.isclose(line.r2, np.corrcoef(x, y)[0, 1] ** 2, rel_tol=1e-9)
 
 
-def test_roc_with_ties(spark):
+def test_roc_with_ties(spark, tmp_path):
     df = spark.createDataFrame([("c", 0.9, 1), ("c", 0.5, 1), ("c", 0.5, 0), ("c", 0.1, 0)],
                                "city string, prob double, is_pollution int")
     pts = sorted(((r.fpr, r.tpr) for r in MT.roc_curve(df).collect()))
     assert pts == [(0.0, 0.0), (0.0, 0.5), (0.5, 1.0), (1.0, 1.0)]
     assert MT.roc_auc(df).first().auc == pytest.approx(0.875)
-    assert MT.approx_roc_auc(df).first().auc == pytest.approx(0.875)
+    assert MT.pooled_roc_auc(df, str(tmp_path / "counts")).first().auc == pytest.approx(0.875)
 
 
 def test_exact_percentiles_match_numpy(spark):
@@ -385,7 +385,7 @@ def test_replace_cities_keeps_other_cities(spark, tmp_path):
     assert got == [("T", 2), ("U", 1)]
 
 
-def test_pooled_auc_against_brute_force(spark):
+def test_pooled_auc_against_brute_force(spark, tmp_path):
     import numpy as np
     rng = np.random.default_rng(11)
     n = 400
@@ -399,5 +399,13 @@ def test_pooled_auc_against_brute_force(spark):
     exact = MT.roc_auc(df, group_cols=()).first()
     assert exact.auc == pytest.approx(brute, abs=1e-12)
     assert (exact.n_pos, exact.n_neg) == (len(pos), len(neg))
-    approx = MT.approx_roc_auc(df).first()
-    assert abs(approx.auc - brute) <= 0.01 and approx.n_pos == len(pos)
+    pooled = MT.pooled_roc_auc(df, str(tmp_path / "counts")).first()
+    assert pooled.auc == pytest.approx(brute, abs=1e-12)
+    assert (pooled.n_pos, pooled.n_neg) == (len(pos), len(neg))
+    # Scores that differ by far less than any bin of fixed width still count apart.
+    tiny = df.withColumn("prob", df.prob * 1e-12)
+    assert MT.pooled_roc_auc(tiny, str(tmp_path / "tiny")).first().auc == pytest.approx(brute, abs=1e-12)
+    one_label = MT.pooled_roc_auc(df.where("is_pollution = 1"), str(tmp_path / "one")).first()
+    assert (one_label.auc, one_label.n_pos, one_label.n_neg) == (None, len(pos), 0)
+    none = MT.pooled_roc_auc(df.where("false"), str(tmp_path / "none")).first()
+    assert (none.auc, none.n_pos, none.n_neg) == (None, 0, 0)
