@@ -5,13 +5,18 @@ are supplied.  What a browser hides is skipped: ``head``, scripts, styles,
 templates, fallback content, and elements hidden by attribute or inline style
 (style sheets are not evaluated).  Blocks start new lines, paragraphs and
 headings stand apart by an empty line, list items get markers and indentation,
-and table cells are padded to columns.
+and table cells are padded to columns, those that span rows or columns included.
+Numbered lists follow ``start`` and ``value``; reversed ones count upwards too.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -40,10 +45,18 @@ _IMPLIED_ENDS = {
 }
 _CELL = {"td", "th", "caption", "table"}
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_INTEGER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,9})")
+_MOST_COLUMNS, _MOST_ROWS = 1000, 65534  # the widest and longest spans of a cell in HTML
 _STYLE_NONE = re.compile(r"display\s*:\s*none", re.I)
 _STYLE_VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
 
 
+def _integer(text: str | None, default: int | None) -> int | None:
+    """The number that an attribute starts with."""
+    found = _INTEGER.match(text or "")
+    return int(found[1]) if found else default
+
+
 class _Flow:
     """Lines of one box: the page, a list item or a table cell."""
 
@@ -80,11 +93,31 @@ class _Flow:
         self.lines += lines
 
 
+class _Cell(NamedTuple):
+    lines: list[str]
+    across: int
+    down: int
+
+
 class _Element:
     def __init__(self, tag: str, gone: bool, unseen: bool, keep_space: bool, flow: _Flow) -> None:
         self.tag, self.gone, self.unseen, self.keep_space, self.flow = tag, gone, unseen, keep_space, flow
         self.count = 0
-        self.rows: list[list[list[str]]] = []
+        self.value: int | None = None
+        self.across = self.down = 1
+        self.cells: list[_Cell] = []
+        self.rows: list[list[_Cell]] = []
+
+    def set_numbers(self, given: dict[str, str | None]) -> None:
+        """Takes over the numbers of list items and the spans of cells."""
+        if self.tag == "ol":
+            self.count = _integer(given.get("start"), 1) - 1
+        elif self.tag == "li":
+            self.value = _integer(given.get("value"), None)
+        elif self.tag in ("td", "th"):
+            self.across = min(max(_integer(given.get("colspan"), 1), 1), _MOST_COLUMNS)
+            down = _integer(given.get("rowspan"), 1)
+            self.down = min(down, _MOST_ROWS) if down > 0 else _MOST_ROWS if down == 0 else 1
 
 
 class _Page(HTMLParser):
@@ -92,6 +125,7 @@ class _Page(HTMLParser):
         super().__init__()
         self.root = _Element("", False, False, False, _Flow())
         self.open = [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _IN_HEAD:
@@ -103,7 +137,7 @@ class _Page(HTMLParser):
             self.close_up_to(*_IMPLIED_ENDS[tag])
         if tag in _BLOCK:
             self.close_up_to({"p"}, _CELL | {"li"})
-        if tag in ("td", "th") and self.within("table", {"tr"}) is None and self.within("", {"table"}):
+        if tag in ("td", "th") and self.within("table", {"tr"}) is None and self.innermost({"table"}):
             self.handle_starttag("tr", [])
         top = self.open[-1]
         if tag in _BLOCK:
@@ -114,11 +148,13 @@ class _Page(HTMLParser):
         style = given.get("style") or ""
         seen = _STYLE_VISIBILITY.search(style)
         own_flow = tag in ("li", "td", "th")
+        self.places[tag].append(len(self.open))
         self.open.append(_Element(
             tag, top.gone or tag in _HIDDEN or "hidden" in given or bool(_STYLE_NONE.search(style))
             or tag == "dialog" and "open" not in given,
             seen[1].lower() != "visible" if seen else top.unseen,
             top.keep_space or tag in ("pre", "textarea"), _Flow() if own_flow else top.flow))
+        self.open[-1].set_numbers(given)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "p" and self.within("table", {"p"}) is None:
@@ -142,47 +178,45 @@ class _Page(HTMLParser):
         while self.open[-1].tag == "head":
             self.close_one()
 
+    def innermost(self, tags: set[str]) -> int:
+        """Place of the innermost open element of ``tags``; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
     def within(self, edge: str, tags: set[str]) -> int | None:
         """Place of the innermost open element of ``tags`` inside ``edge``."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                return i
-            if self.open[i].tag == edge:
-                return None
-        return None
+        place = self.innermost(tags)
+        return place if place > self.innermost({edge}) else None
 
     def in_list(self, tag: str) -> bool:
         return tag in ("ul", "ol", "menu") and self.open[-1].tag == "li"
 
     def close_up_to(self, tags: set[str], edges: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                while len(self.open) > i:
-                    self.close_one()
-                return
-            if self.open[i].tag in edges:
-                return
+        place = self.innermost(tags)
+        if place and place >= self.innermost(edges):
+            while len(self.open) > place:
+                self.close_one()
 
     def close_one(self) -> None:
         done, above = self.open.pop(), self.open[-1]
+        self.places[done.tag].pop()
         if done.tag in _BLOCK:
             done.flow.end_line(apart=done.tag in _SPACED and not self.in_list(done.tag))
         lines = done.flow.lines
-        if done.tag == "li" and lines:
-            above.count += 1
+        if done.tag == "li" and not done.gone:
+            above.count = above.count + 1 if done.value is None else done.value
             mark = f"{above.count}. " if above.tag == "ol" else "- "
-            above.flow.add([(mark if i == 0 else " " * len(mark)) + x if x else x for i, x in enumerate(lines)])
+            if lines:
+                above.flow.add([(mark if i == 0 else " " * len(mark)) + x if x else x for i, x in enumerate(lines)])
         elif done.tag in ("td", "th"):
             if above.tag == "tr":
-                above.rows.append([lines])
+                above.cells.append(_Cell(lines, done.across, done.down))
             else:
                 above.flow.add(lines)
         elif done.tag == "tr":
-            row = [cell for (cell,) in done.rows]
-            if place := self.within("", {"table"}):
-                self.open[place].rows.append(row)
+            if place := self.innermost({"table"}):
+                self.open[place].rows.append(done.cells)
             else:
-                above.flow.add(_aligned([row]))
+                above.flow.add(_aligned([done.cells]))
         elif done.tag == "table":
             above.flow.add(_aligned(done.rows))
             above.flow.apart = True
@@ -195,16 +229,56 @@ class _Page(HTMLParser):
         return "\n".join(self.root.flow.lines).strip("\n")
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells (lists of lines) as lines with each column padded to its width."""
-    rows = [row for row in rows if any(row)]
-    widths = [max((len(x) for row in rows if i < len(row) for x in row[i]), default=0)
-              for i in range(max(map(len, rows), default=0))]
+def _placed(rows: list[list[_Cell]]) -> list[list[tuple[int, _Cell]]]:
+    """Each cell with its column, past the cells that reach down from rows above.
+
+    Rows without any text are left out.
+    """
+    free_from: dict[int, int] = {}
+    placed = []
+    for i, row in enumerate(rows):
+        column, cells = 0, []
+        for cell in row:
+            while free_from.get(column, 0) > i:
+                column += 1
+            cells.append((column, cell))
+            if cell.down > 1:
+                free_from.update(dict.fromkeys(range(column, column + cell.across), i + cell.down))
+            column += cell.across
+        if any(cell.lines for cell in row):
+            placed.append(cells)
+    return placed
+
+
+def _aligned(rows: list[list[_Cell]]) -> list[str]:
+    """Rows of cells as lines, with each column padded to its width.
+
+    A cell over several columns widens the last of them if it needs more room.
+    """
+    placed = _placed(rows)
+    columns = sorted({column for row in placed for column, _ in row})
+    widths = [0] * len(columns)
+    wide = []
+    for row in placed:
+        for column, cell in row:
+            first, end = bisect_left(columns, column), bisect_left(columns, column + cell.across)
+            size = max(map(len, cell.lines), default=0)
+            if end - first == 1:
+                widths[first] = max(widths[first], size)
+            elif size:
+                wide.append((end, first, size))
+    for end, first, size in sorted(wide):
+        room = sum(widths[first:end]) + 2 * (end - first - 1)
+        widths[end - 1] += max(size - room, 0)
+    starts = dict(zip(columns, accumulate((w + 2 for w in widths), initial=0)))
     lines = []
-    for row in rows:
-        for k in range(max(map(len, row))):
-            cells = (cell[k] if k < len(cell) else "" for cell in row)
-            lines.append("  ".join(x.ljust(w) for x, w in zip(cells, widths)).rstrip())
+    for row in placed:
+        for k in range(max(len(cell.lines) for _, cell in row)):
+            line = ""
+            for column, cell in row:
+                if k < len(cell.lines) and cell.lines[k]:
+                    line = line.ljust(starts[column]) + cell.lines[k]
+            lines.append(line.rstrip())
     return lines
 
 
