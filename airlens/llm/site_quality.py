@@ -1,7 +1,7 @@
 """Document quality from the text itself and from the site it comes from.
 
-A logistic model of text measures, fitted to labelled documents, gives each
-document's own evidence.  The mean over a host and over a path of that host tell
+A logistic model of text measures and of the words used, fitted to labelled
+documents, gives each document's own evidence.  The mean over a host and over a path of that host tell
 how good documents there usually are; each is drawn towards the level above it,
 the more so the fewer documents it has and the less such groups differ (empirical
 Bayes).  The path's estimate is the prior to which the evidence is added.
@@ -13,17 +13,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from airlens.operators.models import newton_logit
 
 from .tables import saved, unused
 from .words import blocks, word_hashes
 
+_WORDS = 1 << 14  # words are told apart by a hash of so many values
+_DOUBT = 10.0  # a word's share of good documents counts like so many usual documents beside its own
 _MARKS = b"!#$%&*+/<=>@[\\]^_`{|}~"
 
 
-def _text_measures(texts: pa.Array) -> pa.Array:
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    ends, found = [0], []
+    for _, _, data, offsets in blocks(texts):
+        hashes, ranges = word_hashes(data, offsets)
+        words = (hashes % np.uint64(_WORDS)).astype(np.int32)
+        for a, b in zip(ranges[:-1].tolist(), ranges[1:].tolist()):
+            found.append(np.unique(words[a:b]))
+            ends.append(ends[-1] + len(found[-1]))
+    return pa.ListArray.from_arrays(np.array(ends, np.int32), np.concatenate(found) if found else pa.array([], pa.int32()))
+
+
+distinct_words = F.arrow_udf(_distinct_words, ArrayType(IntegerType()))
+distinct_words.__doc__ = "Hashes of the distinct words of a text."
+
+
+def _text_measures(texts: pa.Array, leanings: np.ndarray) -> pa.Array:
     rows = []
     for _, _, data, offsets in blocks(texts):
         hashes, ranges = word_hashes(data, offsets)
@@ -38,18 +55,57 @@ def _text_measures(texts: pa.Array) -> pa.Array:
         marks, lines = count(np.isin(padded, np.frombuffer(_MARKS, np.uint8))), count(padded == 10)
         same = np.append(0, np.cumsum(np.append(False, hashes[1:] == hashes[:-1])[:len(hashes)]))
         again = same[ranges[1:]] - same[ranges[:-1]]
+        lean = np.append(0, np.cumsum(leanings[hashes % np.uint64(_WORDS)]))
         of_bytes, of_words = np.maximum(size, 1), np.maximum(words, 1)
         rows.append(np.stack([
             np.log1p(words), np.minimum(size / of_words, 50) / 10, 5 * upper / of_bytes, 5 * digits / of_bytes,
             10 * np.minimum(marks / of_words, 1), np.minimum(10 * again / of_words, 5),
-            10 * lines / of_bytes, words < 20], axis=1))
-    found = np.concatenate(rows) if rows else np.empty((0, 8))
-    ends = np.arange(len(found) + 1, dtype=np.int32) * 8
+            10 * lines / of_bytes, words < 20, (lean[ranges[1:]] - lean[ranges[:-1]]) / of_words], axis=1))
+    found = np.concatenate(rows) if rows else np.empty((0, 9))
+    ends = np.arange(len(found) + 1, dtype=np.int32) * 9
     return pa.ListArray.from_arrays(ends, found.ravel())
 
 
-text_measures = F.arrow_udf(_text_measures, ArrayType(DoubleType()))
-text_measures.__doc__ = "Eight measures of a text: length, word length, capitals, digits, marks, repeats and lines."
+def text_measures(text: Column, leanings: np.ndarray) -> Column:
+    """Nine measures of a text: length, word length, capitals, digits, marks, repeats, lines and words.
+
+    The last is the mean of its words' ``leanings`` (see ``word_leanings``).
+    """
+    return F.arrow_udf(lambda texts: _text_measures(texts, leanings), ArrayType(DoubleType()))(text)
+
+
+def word_leanings(labelled: DataFrame) -> np.ndarray:
+    """How far each word speaks for a good document, in log odds, by hash of the word.
+
+    ``labelled`` has ``text`` and ``y`` (1 good, 0 bad).  A word's share of good documents is
+    drawn towards the usual share, so rare words say little and unknown ones nothing.
+    """
+    told = labelled.select("y", F.explode(distinct_words("text")).alias("word")).groupBy("word").agg(
+        F.sum("y").alias("good"), F.count("*").alias("n")).collect()
+    usual = labelled.agg(F.avg("y")).first()[0]
+    leanings = np.zeros(_WORDS)
+    if told and 0 < usual < 1:
+        word, good, n = np.array(told, float).T
+        p = (good + _DOUBT * usual) / (n + _DOUBT)
+        leanings[word.astype(int)] = np.log(p / (1 - p)) - np.log(usual / (1 - usual))
+    return leanings
+
+
+def _fitted(labelled: DataFrame) -> tuple[np.ndarray, list[float], float] | None:
+    """Word leanings, weights of the text measures and the share of good documents.
+
+    Each half of the documents is measured with the leanings learnt from the other, so
+    the model sees how much words tell of documents they were not learnt from.  None if
+    the labels are not of both kinds.
+    """
+    halves = [labelled.where(F.expr(f"pmod(xxhash64(doc_id, 'half'), 2) = {k}")) for k in (0, 1)]
+    measured = [half.select("doc_id", "y", text_measures("text", word_leanings(other)).alias("m"))
+                for half, other in zip(halves, halves[::-1])]
+    rows = measured[0].unionAll(measured[1]).orderBy("doc_id", "y", "m").collect()
+    weights = newton_logit(np.array([r["m"] for r in rows]), np.array([r["y"] for r in rows], float)) if rows else None
+    if weights is None:
+        return None
+    return word_leanings(labelled), [float(w) for w in weights], float(np.mean([r["y"] for r in rows]))
 
 
 def _logit(p: Column) -> Column:
@@ -97,21 +153,17 @@ def rate_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     added = ["evidence", "host_quality", "path_quality", "p_good"]
     docs = docs.drop(*added)
     sites = [F.col(host).alias("_host"), F.col(path).alias("_path")]
-    measured = saved(docs.select("doc_id", *sites, text_measures("text").alias("m")), "measures")
-
     told = labels.select("doc_id", F.col(label).cast("int").alias("y")).where("doc_id IS NOT NULL AND y IN (0, 1)")
     share = max_labels / max(told.count(), 1)
     sample = told.where(F.expr(f"pmod(xxhash64(doc_id), 1000000) < {share * 1e6}"))
-    rows = measured.join(sample, "doc_id").orderBy("doc_id", "y", "m").select("m", "y").collect()
-    weights = newton_logit(np.array([r["m"] for r in rows]), np.array([r["y"] for r in rows], float)) if rows else None
-    if weights is None:
+    fitted = _fitted(saved(docs.select("doc_id", "text").join(sample, "doc_id"), "labelled"))
+    if fitted is None:
         return docs.withColumns({a: F.lit(0.0 if a == "evidence" else 0.5) for a in added})
-    usual = float(np.mean([r["y"] for r in rows]))
-    weights = [float(w) for w in weights]
+    leanings, weights, usual = fitted
     weights[0] -= float(np.log(usual / (1 - usual)))
 
     own = F.expr(f"1 / (1 + exp(-(e + {float(np.log(usual / (1 - usual)))!r}D)))")
-    paths = saved(measured.select("_host", "_path", _evidence(F.col("m"), weights).alias("e"))
+    paths = saved(docs.select(*sites, _evidence(text_measures("text", leanings), weights).alias("e"))
                   .groupBy("_host", "_path").agg(F.sum(own).alias("good"), F.count("*").alias("n")), "paths")
     hosts = paths.groupBy("_host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     overall = hosts.agg((F.sum("good") / F.sum("n")).alias("p")).first()["p"]
@@ -122,7 +174,7 @@ def rate_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path:
     paths = saved(paths.select(F.col("_host").alias(of_host), F.col("_path").alias(of_path), "host_quality",
                                "path_quality"), "sites")
 
-    rated = docs.withColumn("evidence", _evidence(text_measures("text"), weights))
+    rated = docs.withColumn("evidence", _evidence(text_measures("text", leanings), weights))
     return (rated.join(paths, F.col(host).eqNullSafe(F.col(of_host)) & F.col(path).eqNullSafe(F.col(of_path)))
             .withColumn("p_good", 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("path_quality"))))))
             .select(*docs.columns, *added))

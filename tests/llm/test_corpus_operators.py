@@ -206,3 +206,15 @@ def test_quality_on_held_out_documents(spark):
     rated = site_quality.rate_quality(table, labels).collect()
     assert all((r.p_good >= 0.5) == (r.doc_id % 3 > 0) for r in rated) and len(rated) == 120
     assert site_quality.keep_good(table, labels.limit(0)).count() == 120
+
+
+def test_quality_learns_from_words(spark):
+    """Texts made up for the test; good and bad ones are alike in all but their words."""
+    r = random.Random(12)
+    kinds = [[f"{k}{a}{b}" for a in "abcdefgh" for b in "klmnopqr"] for k in "xz"]
+    rows = [(i, "s", "en", " ".join(r.choice(kinds[i % 2]) for _ in range(30))) for i in range(400)]
+    rows.append((1000, "s", "en", "unheard of words " * 10))
+    table = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    rated = {x.doc_id: x.p_good for x in site_quality.rate_quality(table, labels).collect()}
+    assert all((rated[i] >= 0.5) == (i % 2 == 1) for i in range(200, 400)) and len(rated) == 401
