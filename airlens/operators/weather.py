@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.operators.geo import within_radius
@@ -66,6 +66,29 @@ def daily_weather(weather_daily: DataFrame, weather_stations: DataFrame, centers
 
 CROSS_CHECKED = ["tavg", "prcp", "wspd", "wpgt", "pres"]
 
+#: A table of neighbours up to this size is sent to every executor.
+NEIGHBOURS_BYTES = 256 << 20
+
+
+def station_neighbours(weather_stations: DataFrame, radius_km: float, lapse_per_km: float) -> DataFrame:
+    """Each station (``wx_station_id``) with the stations whose rows tell something about it (``other``).
+
+    ``place`` is 0 for the station itself and counts its neighbours from the nearest on, equal
+    distances by id.  ``weight`` is the neighbour's in a mean, ``shift`` what its mean temperature
+    gains by moving to the station's elevation.
+    """
+    places = weather_stations.select("wx_station_id", "latitude", "longitude", "elevation")
+    pairs = within_radius(places, places.toDF("other", "latitude", "longitude", "height"), radius_km,
+                          center_key="other", keep_center=("height",)).where("wx_station_id <> other")
+    nearest_first = Window.partitionBy("wx_station_id").orderBy("distance_km", "other")
+    near = pairs.select(
+        "wx_station_id", "other", F.row_number().over(nearest_first).alias("place"),
+        (1 / F.pow(F.greatest("distance_km", F.lit(1.0)), F.lit(2))).alias("weight"),
+        (F.coalesce((F.col("height") - F.col("elevation")) / 1000, F.lit(0.0)) * lapse_per_km).alias("shift"))
+    own = weather_stations.select("wx_station_id").distinct().selectExpr(
+        "wx_station_id", "wx_station_id AS other", "0 AS place", "CAST(NULL AS DOUBLE) AS weight", "0D AS shift")
+    return near.union(own)
+
 
 def weather_cross_check(weather_daily: DataFrame, weather_stations: DataFrame, radius_km: float = 35.0,
                         lapse_per_km: float = 6.5) -> DataFrame:
@@ -76,21 +99,26 @@ def weather_cross_check(weather_daily: DataFrame, weather_stations: DataFrame, r
     as 1).  For the mean temperature, neighbours' values are first moved to the station's
     elevation, ``lapse_per_km`` degrees less for each km up; not if either elevation is
     missing.  Both are NULL without neighbours.
+
+    The weather rows are shuffled once, by day.  All rows that a station is compared with are
+    then in one task, and the many pairs of neighbours are summed up where they arise.
     """
-    rows = latest_weather_rows(weather_daily).unpivot(
-        ["wx_station_id", F.col("time").alias("date")], CROSS_CHECKED, "measure", "observed").where("observed IS NOT NULL")
-    places = weather_stations.select("wx_station_id", "latitude", "longitude", "elevation")
-    pairs = within_radius(places, places.toDF("other", "latitude", "longitude", "height"), radius_km,
-                          center_key="other", keep_center=("height",)).where("wx_station_id <> other")
-    pairs = pairs.select("wx_station_id", "other", "distance_km",
-                         F.coalesce((F.col("height") - F.col("elevation")) / 1000, F.lit(0.0)).alias("descent"))
-    told = rows.withColumnsRenamed({"wx_station_id": "other", "observed": "value"}).join(pairs, "other")
-    weight = 1 / F.pow(F.greatest("distance_km", F.lit(1.0)), F.lit(2))
-    moved = F.col("value") + F.when(F.col("measure") == "tavg", F.col("descent") * lapse_per_km).otherwise(0.0)
-    estimates = told.groupBy("wx_station_id", "date", "measure").agg(
-        F.count("value").alias("n"), F.min_by("value", F.struct("distance_km", "other")).alias("nearest"),
-        (F.sum(moved * weight) / F.sum(weight)).alias("interpolated"))
-    known = rows.join(weather_stations.select("wx_station_id").distinct(), "wx_station_id", "left_semi")
-    return known.join(estimates, ["wx_station_id", "date", "measure"], "left").select(
-        "wx_station_id", "date", "measure", "observed", F.coalesce("n", F.lit(0)).alias("n_neighbours"),
-        "nearest", "interpolated")
+    rows = latest_weather_rows(weather_daily.repartition("time")).select(
+        F.col("wx_station_id").alias("other"), F.col("time").alias("date"), *CROSS_CHECKED)
+    near = station_neighbours(weather_stations, radius_km, lapse_per_km)
+    if near.count() * 64 <= NEIGHBOURS_BYTES:
+        near = F.broadcast(near)
+
+    def told(measure: str) -> list[Column]:
+        moved = f"({measure} + shift)" if measure == "tavg" else measure
+        return [F.expr(text).alias(f"{measure}_{name}") for name, text in (
+            ("observed", f"max(CASE WHEN place = 0 THEN {measure} END)"),
+            ("n_neighbours", f"count(CASE WHEN place > 0 THEN {measure} END)"),
+            ("nearest", f"min_by({measure}, CASE WHEN place > 0 AND {measure} IS NOT NULL THEN place END)"),
+            ("interpolated", f"sum({moved} * weight) / sum(CASE WHEN {measure} IS NOT NULL THEN weight END)"))]
+
+    days = rows.join(near, "other").groupBy("wx_station_id", "date").agg(*[c for m in CROSS_CHECKED for c in told(m)])
+    columns = ("observed", "n_neighbours", "nearest", "interpolated")
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), *[F.col(f"{m}_{c}").alias(c) for c in columns])
+                         for m in CROSS_CHECKED])
+    return days.select("wx_station_id", "date", F.inline(measures)).where("observed IS NOT NULL")

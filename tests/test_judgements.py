@@ -1,12 +1,17 @@
 """Name suggestions, pooled warning rates and bootstrap intervals against plain computations."""
 
+import datetime as dt
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airlens.operators import bootstrap, metrics, names
+from airlens.operators.weather import weather_cross_check
+from airlens.sources.schemas import WEATHER_MEASURES
 
 
 def test_suggestions_match_all_pairs(spark):
@@ -67,3 +72,18 @@ def test_intervals_lie_where_all_resamples_put_them(spark):
                                    "city string, chart string, x double, y double")
     once, again = (sorted(bootstrap.chart_intervals(p, ["line"]).collect()) for p in (points, points.orderBy("y")))
     assert once == again and len(once) == 5 and tuple(once[0]) == ("T", "bar", 1.0, 1, 7.0, 7.0, 7.0)
+
+
+def test_neighbouring_stations_rows_are_shuffled_once(spark):
+    """Values are not sent anew for every pair of neighbours: the one shuffle of the rows is by day."""
+    stations = spark.createDataFrame([(i, 10.0, 10.0 + i * i / 100, 5.0) for i in range(3)],
+                                     "wx_station_id LONG, latitude DOUBLE, longitude DOUBLE, elevation DOUBLE")
+    daily = spark.createDataFrame([(i, dt.date(2020, 1, 1), dt.datetime(2020, 1, 2), 1.0 + i) for i in range(3)],
+                                  "wx_station_id LONG, time DATE, fetched_at TIMESTAMP, tavg DOUBLE")
+    for measure in set(WEATHER_MEASURES) - {"tavg"}:
+        daily = daily.withColumn(measure, F.lit(None).cast("double"))
+    got = weather_cross_check(daily, stations)
+    assert {r["wx_station_id"]: (r["n_neighbours"], r["nearest"]) for r in got.collect()} == {
+        0: (2, 2.0), 1: (2, 1.0), 2: (2, 2.0)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(wx_station_id#\d+L, (date|time)#", plan)
