@@ -4,12 +4,14 @@ import datetime as dt
 import itertools
 import random
 import re
+import statistics
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from airlens.operators import bootstrap, metrics, names
+from airlens.operators.sensors import high_readings
 from airlens.operators.weather import weather_cross_check
 from airlens.sources.schemas import WEATHER_MEASURES
 
@@ -87,3 +89,22 @@ def test_neighbouring_stations_rows_are_shuffled_once(spark):
         0: (2, 2.0), 1: (2, 1.0), 2: (2, 2.0)}
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(wx_station_id#\d+L, (date|time)#", plan)
+
+
+def test_high_readings_near_the_edges_of_spans(spark):
+    """No day's neighbourhood is gathered in a row of its own, and spans do not change what is high."""
+    start = dt.date(2020, 1, 1)
+    rows = [(7, "pm10", dt.datetime(2020, 1, 1, 12) + dt.timedelta(days=d), start + dt.timedelta(days=d),
+             500.0 if d % 40 in (0, 39) else 10.0 + d % 3) for d in range(400)]
+    clean = spark.createDataFrame(rows, "station_id LONG, parameter STRING, ts_utc TIMESTAMP, local_date DATE, value DOUBLE")
+    got = high_readings(clean)
+    found = {r["ts_utc"].date(): (r["median_value"], r["limit_value"]) for r in got.collect()}
+    want = {}
+    for i, (*_, day, value) in enumerate(rows):
+        near = [r[4] for r in rows[max(i - 15, 0):i + 16]]
+        middle = statistics.median(near)
+        limit = middle + 10 * statistics.median(abs(v - middle) for v in near)
+        if value > limit > middle:
+            want[day] = (middle, limit)
+    assert found == want and len(want) == 20
+    assert "collect_list" not in got._jdf.queryExecution().executedPlan().toString()
