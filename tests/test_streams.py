@@ -11,7 +11,8 @@ from airlens.operators import geo as G
 from airlens.operators import readings as R
 from airlens.operators import store as S
 from airlens.plans import common as C
-from airlens.plans import stores
+from airlens.plans import stores, streams
+from airlens.session import subfolders, work_dir
 from airlens.streaming import ingest as SI
 from oracle import _close
 
@@ -128,3 +129,22 @@ def test_approx_percentiles_keep_the_rank_promise(spark, small):
         for p, col in [(0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
             ranks = np.nonzero(vals == getattr(est[key], col))[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - math.ceil(p * n))) <= 0.01 * n
+
+
+def test_small_files_share_a_batch(spark, small):
+    """Stored days are not rewritten once for every file that has arrived."""
+    base = tempfile.mkdtemp(prefix="airlens-arrivals-")
+    os.mkdir(os.path.join(base, "readings.parquet"))
+    files = split_arrivals(small, os.path.join(base, "readings.parquet"), parts=4)
+    before = set(subfolders(spark, f"{work_dir(spark)}/stream_ingest_readings"))
+    got = streams.stream_ingest_readings(spark, base)
+    run, = set(subfolders(spark, f"{work_dir(spark)}/stream_ingest_readings")) - before
+    assert len(subfolders(spark, f"{run}/quarantine")) == 1
+    want = rows(R.clean_readings(C.tables(spark, small).readings))
+    assert rows(got) == want
+    # Batches that hold less than all files give the same table.
+    root = tempfile.mkdtemp(prefix="airlens-stream-")
+    size = os.path.getsize(files[0]) + os.path.getsize(files[1])
+    got = SI.stream_clean_readings(spark, os.path.join(base, "readings.parquet"), root, bytes_per_trigger=size)
+    assert 1 < len(subfolders(spark, f"{root}/quarantine")) < 4
+    assert rows(got) == want
