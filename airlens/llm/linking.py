@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,8 @@ def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     First every node is tried with the smallest node of each of its buckets,
     which joins most near copies with few pairs.  Nodes that this leaves outside
     the largest group of their cluster (all that hang together by buckets) are
-    then compared with all others there, in blocks.  ``details`` adds a column
+    then compared with all others there; a large cluster is cut into blocks of 1024
+    nodes, of which each pair meets in a task.  ``details`` adds a column
     ``value`` to a table of nodes; ``compare`` gets the values
     and groups of two blocks and returns the links, one for each node and group
     at most.  So no link between groups is missed, and no list of all pairs is
@@ -85,11 +88,21 @@ def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
                   .selectExpr("cluster", "top.own AS main", "CAST(ceil(n / 1024) AS INT) AS parts"), "open")
     if open_.isEmpty():
         return groups
-    nodes = saved(details(named.join(open_, "cluster")), "compared")
-    part, every = "CAST(pmod(xxhash64(node), parts) AS INT)", "explode(sequence(0, parts - 1))"
-    columns = ("cluster", "q", "r", "node", "own", "value")
-    left = nodes.where("own <> main").withColumn("q", F.expr(part)).withColumn("r", F.expr(every)).select(*columns)
-    right = nodes.withColumn("r", F.expr(part)).withColumn("q", F.expr(every)).select(*columns).toDF(*columns)
-    keys = ("cluster", "q", "r")
-    more = saved(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a LONG, b LONG"), "edges")
-    return connected_components(groups.selectExpr("node AS a", "component AS b").union(more))
+
+    def within(cluster: pa.Table) -> pa.Table:
+        return compare(cluster.filter(pc.not_equal(cluster["own"], cluster["main"])), cluster)
+
+    # A cluster of one block moves once, straight to where it is compared.
+    nodes = details(named.join(open_.where("parts = 1"), "cluster")).select("cluster", "main", "node", "own", "value")
+    more = [saved(nodes.groupBy("cluster").applyInArrow(within, "a LONG, b LONG"), "edges")]
+    large = open_.where("parts > 1")
+    if not large.isEmpty():
+        nodes = saved(details(named.join(large, "cluster")), "compared")
+        part, every = "CAST(pmod(xxhash64(node), parts) AS INT)", "explode(sequence(0, parts - 1))"
+        columns = ("cluster", "q", "r", "node", "own", "value")
+        left = nodes.where("own <> main").withColumn("q", F.expr(part)).withColumn("r", F.expr(every)).select(*columns)
+        right = nodes.withColumn("r", F.expr(part)).withColumn("q", F.expr(every)).select(*columns).toDF(*columns)
+        keys = ("cluster", "q", "r")
+        more.append(saved(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a LONG, b LONG"),
+                          "edges"))
+    return connected_components(reduce(DataFrame.union, more, groups.selectExpr("node AS a", "component AS b")))
