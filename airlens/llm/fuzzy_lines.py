@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .linking import link_groups
-from .tables import saved, sent_whole, unused
+from .tables import held, saved, sent_whole, unused
 from .words import blocks, mix, shingles, word_hashes
 
 #: Words of text for each part of the index; a part is matched in memory.
 PART_WORDS = 4_000_000
 
+#: Lines after a line in its block that are looked at when the index is built.
+COMPARED = 64
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_WORDS = "doc_id LONG, text_key LONG, line INT, key LONG, n_words INT"
+_WORDS = "doc_id LONG, text_key LONG, line INT, key LONG, n_words INT, odd LONG, odd_too LONG"
 
 
 def _without_marks(data: np.ndarray) -> np.ndarray:
@@ -69,26 +72,33 @@ def _half_blocks(hashes: np.ndarray, ranges: np.ndarray, longer: np.ndarray) ->
     return mix(told + longer[:, None].astype(np.uint64))
 
 
-def _run_blocks(hashes: np.ndarray, ranges: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """Line and hash of one passage from each run of ``run`` words: the one with the least hash.
+def _run_blocks(hashes: np.ndarray, ranges: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line, hash and place of one passage from each run of ``run`` words: the first with the least hash.
 
     Neighbouring runs mostly have the same one, which is told once.
     """
     size = max(run // 2, 1)
     told = shingles(hashes, size)
-    least = told[:len(hashes) - run + 1].copy()
+    # The low half of each number is the passage's place.
+    ranked = told >> np.uint64(32) << np.uint64(32) | np.arange(len(told), dtype=np.uint64)
+    least = ranked[:max(len(hashes) - run + 1, 0)].copy()
     for k in range(1, run - size + 1):
-        np.minimum(least, told[k:k + len(least)], out=least)
+        np.minimum(least, ranked[k:k + len(least)], out=least)
     line = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))[:len(least)]
     new = np.arange(len(least)) + run <= ranges[1:][line]
     new[1:] &= (least[1:] != least[:-1]) | (line[1:] != line[:-1])
-    return line[new], least[new]
+    line, at = line[new], least[new].astype(np.uint32).astype(np.int64)
+    return line, told[at], at - ranges[:-1][line]
+
 
+def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All blocks under which lines may meet a partner of their length or longer.
 
-def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Line and hash of all blocks under which lines may meet a partner of their length or longer."""
+    Returns each one's line and hash, and the words before it and from it on.  Halves stand
+    at a known place, which their hash covers; they count as having no words around them.
+    """
     sizes = np.diff(ranges)
-    found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
 
     def part(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return hashes[np.repeat(chosen, sizes)], np.append(0, np.cumsum(sizes[chosen]))
@@ -97,7 +107,8 @@ def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.nd
         chosen = (sizes + more) * (100 - percent) // 100 == 1
         if chosen.any():
             told = _half_blocks(*part(chosen), sizes[chosen] + more)
-            found.append((np.repeat(np.flatnonzero(chosen), 2), told.ravel()))
+            none = np.zeros(told.size, np.int64)
+            found.append((np.repeat(np.flatnonzero(chosen), 2), told.ravel(), none, none))
     least = sizes * (100 - percent) // 100
     most = sizes * 100 // percent * (100 - percent) // 100
     edits = 2
@@ -107,66 +118,96 @@ def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.nd
         if chosen.any():
             # So many edits leave ``edits + 1`` pieces, with ``percent`` of the words at least.
             run = -(-edits * percent // ((100 - percent) * (edits + 1)))
-            line, told = _run_blocks(*part(chosen), run)
-            found.append((np.flatnonzero(chosen)[line], mix(told + np.uint64(edits))))
+            line, told, before = _run_blocks(*part(chosen), run)
+            line = np.flatnonzero(chosen)[line]
+            found.append((line, mix(told + np.uint64(edits)), before, sizes[line] - before))
         edits *= 2
-    return np.concatenate([line for line, _ in found]), np.concatenate([told for _, told in found])
+    line, told, before, after = map(np.concatenate, zip(*found))
+    return line, told, before, after
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Position, key and length of each line."""
+    """Position, key and length of each line, and a bit for each of 128 kinds of words: whether their number is odd.
+
+    An edit changes two of the bits at most.
+    """
     for batch in batches:
-        for row, number, _, ranges, keys in _line_rows(batch.column("text")):
+        for row, number, hashes, ranges, keys in _line_rows(batch.column("text")):
+            bits, half = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(1)
+            odd = [np.bitwise_xor.reduceat(bits * x, ranges[:-1]) if len(keys) else keys for x in (half, np.uint64(1) - half)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(row), batch.column("text_key").take(row),
-                 pa.array(number, pa.int32()), pa.array(keys.view(np.int64)), pa.array(np.diff(ranges), pa.int32())],
-                names=["doc_id", "text_key", "line", "key", "n_words"])
+                 pa.array(number, pa.int32()), pa.array(keys.view(np.int64)), pa.array(np.diff(ranges), pa.int32()),
+                 *(pa.array(x.view(np.int64)) for x in odd)],
+                names=["doc_id", "text_key", "line", "key", "n_words", "odd", "odd_too"])
 
 
 def _index(percent: int, parts: int) -> Callable:
-    """Blocks of lines, packed by part of the index: the low half of each hash, and the line's key.
+    """Blocks of lines, packed by part of the index.
 
-    Packed, an entry takes 12 bytes of a shuffle.
+    An entry has the low half of the block's hash, the line's key, and the numbers of words
+    before the block and from it on.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, hashes, ranges, keys in _line_rows(batch.column("text")):
-                line, told = _blocks(hashes, ranges, percent)
+                line, told, before, after = _blocks(hashes, ranges, percent)
                 new = np.zeros(len(keys), bool)
                 new[np.unique(keys, return_index=True)[1]] = True
-                line, told = line[new[line]], told[new[line]]
+                line, told, before, after = (x[new[line]] for x in (line, told, before, after))
                 place = ((told >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(place, kind="stable")
                 held, first = np.unique(place[order], return_index=True)
                 ends = pa.array(np.append(first, len(order)), pa.int32())
-                low = told[order].astype(np.uint32).view(np.int32)
+                entries = (told.astype(np.uint32).view(np.int32), keys[line].view(np.int64),
+                           before.astype(np.int32), after.astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(held, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(low)),
-                     pa.ListArray.from_arrays(ends, pa.array(keys[line[order]].view(np.int64)))],
-                    names=["part", "told", "nodes"])
+                    [pa.array(held, pa.int32()), *(pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in entries)],
+                    names=["part", "told", "nodes", "before", "after"])
     return index
 
 
-def _shared(part: pa.Table) -> pa.Table:
-    """Lines of each block of one part of the index that has two or more, with the smallest line there.
+def _shared(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Lines of each block of one part of the index in which two or more may be near.
 
-    Blocks are named by a hash of their lines, as passages of one text often have the same ones.
+    Near lines have a block in common with nearly as many words before it and after it: the
+    differences are edits.  ``head`` is the smallest such line among those shortly before.
     """
-    told = pc.list_flatten(part["told"]).to_numpy()
-    nodes = pc.list_flatten(part["nodes"]).to_numpy()
-    order = np.lexsort((nodes, told))
-    told, nodes = told[order], nodes[order]
-    start = np.append(True, told[1:] != told[:-1])
-    new = start | np.append(True, nodes[1:] != nodes[:-1])
-    nodes, start = nodes[new], np.flatnonzero(start[new])
-    sizes = np.diff(np.append(start, len(nodes)))
-    names = mix(np.add.reduceat(mix(nodes.view(np.uint64)), start)).view(np.int64)
-    _, first = np.unique(names, return_index=True)
-    chosen = np.zeros(len(start), bool)
-    chosen[first] = True
-    chosen = np.repeat(chosen & (sizes > 1), sizes)
-    return pa.table({"bucket": np.repeat(names, sizes)[chosen], "node": nodes[chosen],
-                     "head": np.repeat(nodes[start], sizes)[chosen]})
+    def shared(part: pa.Table) -> pa.Table:
+        told, nodes, before, after = (pc.list_flatten(part[c]).to_numpy() for c in ("told", "nodes", "before", "after"))
+        order = np.argsort(told, kind="stable")
+        same = told[order][1:] == told[order][:-1]
+        order = order[np.append(False, same) | np.append(same, False)]
+        order = order[np.lexsort((before[order], nodes[order], told[order]))]
+        told, nodes, before, after = told[order], nodes[order], before[order], after[order]
+        _, block, sizes = np.unique(told, return_inverse=True, return_counts=True)
+        most = (before + after).astype(np.int64) * (100 - percent) // 100
+        kept, heads = sizes[block] > COMPARED, nodes.copy()
+        first = np.arange(len(told))
+        for k in range(1, COMPARED):
+            first = first[first + k < len(told)]
+            first = first[block[first] == block[first + k]]
+            if not len(first):
+                break
+            a, b = first, first + k
+            near = (np.abs(before[a] - before[b]) + np.abs(after[a] - after[b]) <= np.maximum(most[a], most[b])) & (
+                nodes[a] != nodes[b])
+            a, b = a[near], b[near]
+            kept[a] = kept[b] = True
+            heads[b] = nodes[a]
+        nodes, heads, block, before, after = nodes[kept], heads[kept], block[kept], before[kept], after[kept]
+        start = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
+        sizes = np.diff(np.append(start, len(block)))
+        # Passages of one text often have the same lines at the same distances; one block tells them all.
+        before, after = before - np.repeat(before[start], sizes), after + np.repeat(before[start], sizes)
+        told = mix(mix(nodes.view(np.uint64)) + before.astype(np.int64).view(np.uint64))
+        names = mix(np.add.reduceat(told, start)).view(np.int64) if len(start) else np.empty(0, np.int64)
+        chosen = np.zeros(len(start), bool)
+        chosen[np.unique(names, return_index=True)[1]] = True
+        chosen = np.repeat(chosen, sizes)
+        return pa.table({"bucket": np.repeat(names, sizes)[chosen], "node": nodes[chosen], "head": heads[chosen],
+                         "before": before[chosen], "after": after[chosen]})
+    return shared
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,15 +326,17 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
                         "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     lines = saved(texts.mapInArrow(_describe, _WORDS), "lines")
     place = F.struct("doc_id", "line", "text_key")
-    firsts = saved(lines.groupBy("key", "n_words").agg(
+    firsts = saved(lines.groupBy("key", "n_words", "odd", "odd_too").agg(
         F.min(place).alias("at"), F.max(place).alias("last")), "distinct-lines")
     spark = docs.sparkSession
     spread = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(spread, (lines.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS)
-    packed = texts.select("text").mapInArrow(_index(percent, parts), "part INT, told ARRAY<INT>, nodes ARRAY<LONG>")
+    packed = texts.select("text").mapInArrow(_index(percent, parts),
+                                               "part INT, told ARRAY<INT>, nodes ARRAY<LONG>, before ARRAY<INT>, after ARRAY<INT>")
     with _brief_shuffles(spark):
-        index = saved(packed.groupBy("part").applyInArrow(_shared, "bucket LONG, node LONG, head LONG").distinct(),
-                      "shared")
+        index = saved(packed.groupBy("part").applyInArrow(
+            _shared(percent), "bucket LONG, node LONG, head LONG, before INT, after INT")
+                      .dropDuplicates(["bucket", "node", "before", "after"]), "shared")
 
     def spelt(nodes: DataFrame) -> DataFrame:
         """Adds ``value``: each line's words, one character for each, in both spellings."""
@@ -306,17 +349,20 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         return nodes.join(told, "node")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        a, b = firsts.selectExpr("key AS a", "n_words AS n_a"), firsts.selectExpr("key AS b", "n_words AS n_b")
-        pairs = saved(pairs.join(a, "a").join(b, "b")
-                      .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"), "pairs")
-        told = saved(spelt(pairs.selectExpr("a AS node").union(pairs.select("b")).distinct()), "spelt")
+        a, b = (firsts.selectExpr(f"key AS {x}", f"n_words AS n_{x}", f"odd AS odd_{x}", f"odd_too AS odd_too_{x}") for x in "ab")
         most = f"CAST(greatest(n_a, n_b) * {100 - percent} DIV 100 AS INT)"
-        return (pairs.join(told.toDF("a", "w_a"), "a").join(told.toDF("b", "w_b"), "b")
-                .where(" AND ".join(f"levenshtein({part}(w_a, n_a), {part}(w_b, n_b), {most}) >= 0"
-                                    for part in ("left", "right"))).select("a", "b"))
-
+        pairs = saved(pairs.join(a, "a").join(b, "b").where(
+            f"abs(n_a - n_b) <= {most} AND bit_count(odd_a ^ odd_b) + bit_count(odd_too_a ^ odd_too_b) <= 2 * {most}")
+            .select("a", "b", "n_a", "n_b"), "pairs")
+        with held(spelt(pairs.selectExpr("a AS node").union(pairs.select("b")).distinct()), "spelt") as told:
+            return saved(pairs.join(told.toDF("a", "w_a"), "a").join(told.toDF("b", "w_b"), "b")
+                         .where(" AND ".join(f"levenshtein({part}(w_a, n_a), {part}(w_b, n_b), {most}) >= 0"
+                                             for part in ("left", "right"))).select("a", "b"), "links")
+
+    near = (f"abs(l.before - r.before) + abs(l.after - r.after) <= "
+            f"greatest(l.before + l.after, r.before + r.after) * {100 - percent} DIV 100")
     with _brief_shuffles(spark):
-        groups = link_groups(index, confirm, _likeness(percent), spelt, by_bucket=True)
+        groups = link_groups(index, confirm, _likeness(percent), spelt, near)
     named = firsts.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "at", "last", F.coalesce("component", "key").alias("component"))
     heads = named.groupBy("component").agg(F.min("at").alias("head"), F.max("last").alias("tail"))

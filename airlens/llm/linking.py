@@ -51,7 +51,7 @@ def pairs_to_try(index: DataFrame) -> DataFrame:
 
 def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
                 compare: Callable[[pa.Table, pa.Table], pa.Table],
-                details: Callable[[DataFrame], DataFrame], by_bucket: bool = False) -> DataFrame:
+                details: Callable[[DataFrame], DataFrame], near: str | None = None) -> DataFrame:
     """Connected groups of nodes whose links are among those that share a bucket.
 
     ``index`` has BIGINT columns ``bucket`` and ``node``.  ``confirm`` takes
@@ -66,21 +66,24 @@ def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     ``value`` to a table of nodes; ``compare`` gets the values
     and groups of two blocks and returns the links, one for each node and group
     at most.  So no link between groups is missed, and no list of all pairs is
-    ever made.  With ``by_bucket`` each bucket is a cluster of its own, which suits
-    buckets that often hold unlike nodes; ``index`` then has distinct rows of shared
-    buckets only, and their smallest node as ``head``.
+    ever made.  With ``near`` each bucket is a cluster of its own, which suits
+    buckets that often hold unlike nodes.  ``near`` is a condition in SQL that two rows of
+    a bucket, ``l`` and ``r``, meet if their nodes may be linked.  ``index`` then has distinct
+    rows of shared buckets only, and as ``head`` the node to try first, or the node itself.
+    In buckets of one block, the pairs that may still join two groups are listed
+    for ``confirm``, so that values are not sent once for every bucket.
     """
-    if by_bucket:
+    if near:
         tried = saved(index.where("node <> head").selectExpr("head AS a", "node AS b").distinct(), "tried")
     else:
         tried = pairs_to_try(index)
     groups = saved(connected_components(confirm(tried)), "groups")
-    if by_bucket:
-        clusters = index.selectExpr("bucket AS cluster", "node")
+    if near:
+        clusters = index.drop("head").withColumnRenamed("bucket", "cluster")
     else:
         clusters = connected_components(tried).withColumnRenamed("component", "cluster")
     named = saved(clusters.join(groups, "node", "left")
-                  .selectExpr("cluster", "node", "coalesce(component, node) AS own"), "clusters")
+                  .withColumn("own", F.coalesce("component", "node")).drop("component"), "clusters")
     sizes = named.groupBy("cluster", "own").count().groupBy("cluster").agg(
         F.sum("count").alias("n"), F.max(F.struct("count", "own")).alias("top"))
     # In a cluster of two, the only pair has been tried.
@@ -92,12 +95,23 @@ def link_groups(index: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     def within(cluster: pa.Table) -> pa.Table:
         return compare(cluster.filter(pc.not_equal(cluster["own"], cluster["main"])), cluster)
 
-    # A cluster of one block moves once, straight to where it is compared.
-    nodes = details(named.join(open_.where("parts = 1"), "cluster")).select("cluster", "main", "node", "own", "value")
-    more = [saved(nodes.groupBy("cluster").applyInArrow(within, "a LONG, b LONG"), "edges")]
+    small = open_.where("parts = 1")
+    if near:
+        rows = named.join(small.select("cluster"), "cluster")
+        pairs = rows.alias("l").join(rows.alias("r"), F.expr(
+            f"l.cluster = r.cluster AND l.node < r.node AND l.own <> r.own AND {near}"))
+        more = [confirm(saved(pairs.selectExpr("l.node AS a", "r.node AS b").distinct(), "listed"))]
+    else:
+        # A cluster of one block moves once, straight to where it is compared.
+        nodes = details(named.join(small, "cluster")).select("cluster", "main", "node", "own", "value")
+        more = [saved(nodes.groupBy("cluster").applyInArrow(within, "a LONG, b LONG"), "edges")]
     large = open_.where("parts > 1")
     if not large.isEmpty():
-        nodes = saved(details(named.join(large, "cluster")), "compared")
+        rows = named.join(large, "cluster")
+        if near:  # A node may be in a bucket at several places.
+            rows = saved(rows.select("cluster", "main", "node", "own").distinct(), "large")
+            rows = rows.join(rows.groupBy("cluster").agg(F.expr("CAST(ceil(count(*) / 1024) AS INT) AS parts")), "cluster")
+        nodes = saved(details(rows), "compared")
         part, every = "CAST(pmod(xxhash64(node), parts) AS INT)", "explode(sequence(0, parts - 1))"
         columns = ("cluster", "q", "r", "node", "own", "value")
         left = nodes.where("own <> main").withColumn("q", F.expr(part)).withColumn("r", F.expr(every)).select(*columns)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.session import run_dir
+from airlens.session import remove_own, run_dir
 
 BATCH_BYTES = 4 << 20
 
@@ -21,8 +24,21 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     steps before it.  Meanwhile rows go to Python in batches of about ``BATCH_BYTES``,
     since each is held several times over.
     """
+    return _written(frame, run_dir(frame.sparkSession, name))
+
+
+@contextmanager
+def held(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``frame`` as ``saved`` gives it, for as long as a ``with`` block runs."""
+    path = run_dir(frame.sparkSession, name)
+    try:
+        yield _written(frame, path)
+    finally:
+        remove_own(frame.sparkSession, path)
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     spark = frame.sparkSession
-    path = run_dir(spark, name)
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(setting)
     spark.conf.set(setting, BATCH_BYTES)

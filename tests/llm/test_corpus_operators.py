@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from airlens.session import work_dir
 from airlens.llm import chat_format, contamination, fuzzy_lines, html_text, mixing, near_duplicates
 from airlens.llm import neighbours, sharding, site_quality, token_counts
 
@@ -191,6 +192,42 @@ def test_lines_that_differ_in_two_of_ten_words_stay(spark):
     assert fuzzy_lines.repeated_lines(docs(spark, list(enumerate(lines)))).count() == 0
 
 
+def test_changed_copies_of_repetitive_lines_go(spark):
+    r = random.Random(8)
+    lines = []
+    for i in range(60):
+        words = (["go", "now"] * 30)[:r.choice([24, 36, 50])] if i % 2 else ["a", "b", "c"] * 12
+        for _ in range(r.randrange(6)):
+            at = r.randrange(len(words))
+            words[at:at + r.randrange(2)] = [f"new{r.randrange(9)}"] * r.randrange(2)
+        lines.append(words)
+    first = list(range(len(lines)))
+    linked = [(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines[:i])
+              if edits(a, b) <= max(len(a), len(b)) // 10]
+    for _ in lines:
+        for i, j in linked:
+            first[i] = first[j] = min(first[i], first[j])
+    got = fuzzy_lines.repeated_lines(docs(spark, [(i, " ".join(x)) for i, x in enumerate(lines)])).collect()
+    assert {x.doc_id: x.first_doc for x in got} == {i: f for i, f in enumerate(first) if i != f}
+
+
+def test_lines_that_share_a_passage_elsewhere_take_little_disk(spark):
+    # The same eight words stand at another place in each line, so no two lines are near.
+    lines = []
+    for i in range(900):
+        words = prose(i, 80).split()
+        words[i % 9 * 8:i % 9 * 8 + 8] = "one two three four five six seven eight".split()
+        lines.append(" ".join(words))
+    folder = work_dir(spark).removeprefix("file:")
+
+    def used():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    before = used()
+    assert fuzzy_lines.repeated_lines(docs(spark, list(enumerate(lines)))).count() == 0
+    assert used() - before < sum(map(len, lines))
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, " ".join((["red", "blue"] if i % 4 else ["sol", "mar"]) * 20)) for i in range(80)] + [(90, None)]
     labelled = spark.createDataFrame([(i, "a" if i % 4 else "b") for i in range(80)], "doc_id long, domain string")
