@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .linking import link_groups
+from .linking import compared_in_blocks, hashed_components, in_blocks
 from .tables import held, saved, sent_whole, unused
 from .words import blocks, mix, shingles, word_hashes
 
@@ -28,6 +28,9 @@ PART_WORDS = 4_000_000
 #: Lines after a line in its block that are looked at when the index is built.
 COMPARED = 64
 
+#: Up to so many allowed edits, the kinds of words that two lines have tell unlike ones apart.
+TOLD_APART = 20
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = "doc_id LONG, text_key LONG, line INT, key LONG, n_words INT, odd LONG, odd_too LONG"
 
@@ -72,10 +75,11 @@ def _half_blocks(hashes: np.ndarray, ranges: np.ndarray, longer: np.ndarray) ->
     return mix(told + longer[:, None].astype(np.uint64))
 
 
-def _run_blocks(hashes: np.ndarray, ranges: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _run_blocks(hashes: np.ndarray, ranges: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Line, hash and place of one passage from each run of ``run`` words: the first with the least hash.
 
-    Neighbouring runs mostly have the same one, which is told once.
+    Neighbouring runs mostly have the same one, which is told once.  The last array tells
+    the passage before it in its line and how far back that is; it is 0 for the first one.
     """
     size = max(run // 2, 1)
     told = shingles(hashes, size)
@@ -88,17 +92,19 @@ def _run_blocks(hashes: np.ndarray, ranges: np.ndarray, run: int) -> tuple[np.nd
     new = np.arange(len(least)) + run <= ranges[1:][line]
     new[1:] &= (least[1:] != least[:-1]) | (line[1:] != line[:-1])
     line, at = line[new], least[new].astype(np.uint32).astype(np.int64)
-    return line, told[at], at - ranges[:-1][line]
+    told, ahead = told[at], np.zeros(len(at), np.uint64)
+    ahead[1:] = np.where(line[1:] == line[:-1], mix(told[:-1] + np.diff(at).astype(np.uint64) * _STEP), np.uint64(0))
+    return line, told, at - ranges[:-1][line], ahead
 
 
-def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
     """All blocks under which lines may meet a partner of their length or longer.
 
-    Returns each one's line and hash, and the words before it and from it on.  Halves stand
+    Returns each one's line and hash, the words before it and from it on, and what is ahead of it.  Halves stand
     at a known place, which their hash covers; they count as having no words around them.
     """
     sizes = np.diff(ranges)
-    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    found = [tuple(np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64, np.uint64))]
 
     def part(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return hashes[np.repeat(chosen, sizes)], np.append(0, np.cumsum(sizes[chosen]))
@@ -108,7 +114,7 @@ def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.nd
         if chosen.any():
             told = _half_blocks(*part(chosen), sizes[chosen] + more)
             none = np.zeros(told.size, np.int64)
-            found.append((np.repeat(np.flatnonzero(chosen), 2), told.ravel(), none, none))
+            found.append((np.repeat(np.flatnonzero(chosen), 2), told.ravel(), none, none, none.astype(np.uint64)))
     least = sizes * (100 - percent) // 100
     most = sizes * 100 // percent * (100 - percent) // 100
     edits = 2
@@ -118,12 +124,11 @@ def _blocks(hashes: np.ndarray, ranges: np.ndarray, percent: int) -> tuple[np.nd
         if chosen.any():
             # So many edits leave ``edits + 1`` pieces, with ``percent`` of the words at least.
             run = -(-edits * percent // ((100 - percent) * (edits + 1)))
-            line, told, before = _run_blocks(*part(chosen), run)
+            line, told, before, ahead = _run_blocks(*part(chosen), run)
             line = np.flatnonzero(chosen)[line]
-            found.append((line, mix(told + np.uint64(edits)), before, sizes[line] - before))
+            found.append((line, mix(told + np.uint64(edits)), before, sizes[line] - before, ahead))
         edits *= 2
-    line, told, before, after = map(np.concatenate, zip(*found))
-    return line, told, before, after
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,25 +150,26 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _index(percent: int, parts: int) -> Callable:
     """Blocks of lines, packed by part of the index.
 
-    An entry has the low half of the block's hash, the line's key, and the numbers of words
-    before the block and from it on.
+    An entry has the low half of the block's hash, the line's key, the numbers of words
+    before the block and from it on, and a hash of what is ahead of it in the line.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, hashes, ranges, keys in _line_rows(batch.column("text")):
-                line, told, before, after = _blocks(hashes, ranges, percent)
+                line, told, before, after, ahead = _blocks(hashes, ranges, percent)
+                ahead = np.where(ahead == 0, keys[line], ahead)
                 new = np.zeros(len(keys), bool)
                 new[np.unique(keys, return_index=True)[1]] = True
-                line, told, before, after = (x[new[line]] for x in (line, told, before, after))
+                line, told, before, after, ahead = (x[new[line]] for x in (line, told, before, after, ahead))
                 place = ((told >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(place, kind="stable")
                 held, first = np.unique(place[order], return_index=True)
                 ends = pa.array(np.append(first, len(order)), pa.int32())
                 entries = (told.astype(np.uint32).view(np.int32), keys[line].view(np.int64),
-                           before.astype(np.int32), after.astype(np.int32))
+                           before.astype(np.int32), after.astype(np.int32), ahead.astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(held, pa.int32()), *(pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in entries)],
-                    names=["part", "told", "nodes", "before", "after"])
+                    names=["part", "told", "nodes", "before", "after", "ahead"])
     return index
 
 
@@ -171,15 +177,26 @@ def _shared(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Lines of each block of one part of the index in which two or more may be near.
 
     Near lines have a block in common with nearly as many words before it and after it: the
-    differences are edits.  ``head`` is the smallest such line among those shortly before.
+    differences are edits.  Lines with the same ahead of a block have met there already, so
+    a pair counts only in the first block of each stretch that it shares.  ``head`` is the
+    smallest line that may be near among those shortly before.
     """
     def shared(part: pa.Table) -> pa.Table:
-        told, nodes, before, after = (pc.list_flatten(part[c]).to_numpy() for c in ("told", "nodes", "before", "after"))
+        names = ("told", "nodes", "before", "after", "ahead")
+        told, *rest = (pc.list_flatten(part[c]).to_numpy() for c in names)
         order = np.argsort(told, kind="stable")
         same = told[order][1:] == told[order][:-1]
         order = order[np.append(False, same) | np.append(same, False)]
-        order = order[np.lexsort((before[order], nodes[order], told[order]))]
-        told, nodes, before, after = told[order], nodes[order], before[order], after[order]
+        order = order[np.lexsort((rest[1][order], rest[0][order], told[order]))]
+        told, nodes, before, after, ahead = (x[order] for x in (told, *rest))
+        # Copies of a line are one, and so are a line's places in a block: it then counts as being at any place.
+        new = np.ones(len(told), bool)
+        new[1:] = (told[1:] != told[:-1]) | (nodes[1:] != nodes[:-1])
+        start = np.flatnonzero(new)
+        many = np.maximum.reduceat(before, start) > before[start] if len(start) else np.empty(0, bool)
+        told, nodes, before, after, ahead = (x[start] for x in (told, nodes, before, after, ahead))
+        before, after = np.where(many, -1, before), np.where(many, before + after + 1, after)
+        ahead = np.where(many, nodes.astype(np.int32), ahead)
         _, block, sizes = np.unique(told, return_inverse=True, return_counts=True)
         most = (before + after).astype(np.int64) * (100 - percent) // 100
         kept, heads = sizes[block] > COMPARED, nodes.copy()
@@ -190,23 +207,15 @@ def _shared(percent: int) -> Callable[[pa.Table], pa.Table]:
             if not len(first):
                 break
             a, b = first, first + k
-            near = (np.abs(before[a] - before[b]) + np.abs(after[a] - after[b]) <= np.maximum(most[a], most[b])) & (
-                nodes[a] != nodes[b])
+            shift, longer = before[a] - before[b], before[a] + after[a] - before[b] - after[b]
+            shift = np.where(many[a] | many[b], 0, shift)
+            near = (np.abs(shift) + np.abs(longer - shift) <= np.maximum(most[a], most[b])) & (ahead[a] != ahead[b])
             a, b = a[near], b[near]
             kept[a] = kept[b] = True
             heads[b] = nodes[a]
-        nodes, heads, block, before, after = nodes[kept], heads[kept], block[kept], before[kept], after[kept]
-        start = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
-        sizes = np.diff(np.append(start, len(block)))
-        # Passages of one text often have the same lines at the same distances; one block tells them all.
-        before, after = before - np.repeat(before[start], sizes), after + np.repeat(before[start], sizes)
-        told = mix(mix(nodes.view(np.uint64)) + before.astype(np.int64).view(np.uint64))
-        names = mix(np.add.reduceat(told, start)).view(np.int64) if len(start) else np.empty(0, np.int64)
-        chosen = np.zeros(len(start), bool)
-        chosen[np.unique(names, return_index=True)[1]] = True
-        chosen = np.repeat(chosen, sizes)
-        return pa.table({"bucket": np.repeat(names, sizes)[chosen], "node": nodes[chosen], "head": heads[chosen],
-                         "before": before[chosen], "after": after[chosen]})
+        bucket = np.int64(part["part"][0].as_py()) << 32 | told.view(np.uint32).astype(np.int64)
+        return pa.table({"cluster": bucket[kept], "node": nodes[kept], "head": heads[kept],
+                         "before": before[kept], "after": after[kept], "ahead": ahead[kept]})
     return shared
 
 
@@ -310,6 +319,63 @@ def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def _linked_lines(texts: DataFrame, firsts: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """Connected groups of near lines: ``node`` and ``component``, for linked lines.
+
+    First every line is compared with the head of each of its blocks, which joins most
+    near copies with few pairs.  Then all pairs of a block that may still join two groups
+    are compared, but for pairs within its largest group.
+    """
+    facts = sent_whole(firsts.selectExpr("key AS node", "at.doc_id AS doc", "n_words AS n", "odd", "odd_too"), 48)
+    most = f"CAST(greatest(l.n, r.n) * {100 - percent} DIV 100 AS INT)"
+    alike = (f"abs(l.n - r.n) <= {most} AND "
+             f"bit_count(l.odd ^ r.odd) + bit_count(l.odd_too ^ r.odd_too) <= 2 * {most}")
+    pair = ("l.node AS a", "r.node AS b", "l.n AS n_a", "r.n AS n_b", "l.doc AS doc_a", "r.doc AS doc_b")
+
+    def spelt(wanted: DataFrame) -> DataFrame:
+        """``node`` and ``value``, its words in both spellings, of the lines ``node`` in documents ``doc``."""
+        return (texts.join(sent_whole(wanted.selectExpr("doc AS doc_id"), 8), "doc_id", "left_semi").select("text")
+                .mapInArrow(_spell, "node LONG, value STRING")
+                .join(sent_whole(wanted.select("node"), 8), "node", "left_semi").dropDuplicates(["node"]))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        pairs = saved(pairs, "pairs")
+        wanted = saved(pairs.selectExpr("a AS node", "doc_a AS doc").union(pairs.select("b", "doc_b")).distinct(), "wanted")
+        within = f"CAST(greatest(n_a, n_b) * {100 - percent} DIV 100 AS INT)"
+        with held(spelt(wanted), "spelt") as told:
+            return saved(pairs.join(told.toDF("a", "w_a"), "a").join(told.toDF("b", "w_b"), "b")
+                         .where(" AND ".join(f"levenshtein({part}(w_a, n_a), {part}(w_b, n_b), {within}) >= 0"
+                                             for part in ("left", "right"))).select("a", "b"), "links")
+
+    tried = index.where("node <> head").selectExpr("head", "node AS tail").distinct()
+    tried = tried.join(facts.alias("l"), F.expr("head = l.node")).join(facts.alias("r"), F.expr(f"tail = r.node AND {alike}"))
+    links = confirm(tried.selectExpr(*pair))
+    groups = saved(hashed_components(links), "groups")
+    named = saved(index.drop("head").join(sent_whole(groups, 16), "node", "left")
+                  .withColumn("own", F.coalesce("component", "node")).drop("component"), "clusters")
+    sizes = named.groupBy("cluster", "own").count().groupBy("cluster").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "own")).alias("top"))
+    # In a block of two, the only pair has been tried.
+    open_ = saved(sizes.where("size > 2 AND size > top.count")
+                  .selectExpr("cluster", "top.own AS main", "CAST(ceil(size / 1024) AS INT) AS parts"), "open")
+    if open_.isEmpty():
+        return groups
+    rows = saved(named.join(sent_whole(open_, 24), "cluster").join(facts, "node"), "open-lines")
+    left, right = in_blocks(rows)
+    near = (f"(least(l.before, r.before) < 0 OR abs(l.before - r.before) + abs(l.after - r.after) <= "
+            f"greatest(l.before + l.after, r.before + r.after) * {100 - percent} DIV 100)")
+    pairs = left.alias("l").join(right.alias("r"), F.expr(
+        f"l.cluster = r.cluster AND l.q = r.q AND l.r = r.r AND l.own <> r.own AND l.ahead <> r.ahead AND {near} AND {alike} "
+        f"AND (r.own = r.main OR l.node < r.node) AND (l.parts = 1 OR {most} <= {TOLD_APART})"))
+    links = groups.toDF("a", "b").union(confirm(pairs.selectExpr(*pair).distinct()))
+    # A long line's partner may be shorter by the edits allowed.
+    many = rows.where(f"parts > 1 AND 100 * n >= {percent} * {TOLD_APART * 100 // (100 - percent)}")
+    if not many.isEmpty():
+        told = spelt(saved(many.select("node", "doc").distinct(), "wanted"))
+        links = links.union(compared_in_blocks(saved(many.join(told, "node"), "compared"), _likeness(percent)))
+    return hashed_components(links)
+
+
 def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
@@ -331,42 +397,17 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     spark = docs.sparkSession
     spread = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(spread, (lines.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS)
-    packed = texts.select("text").mapInArrow(_index(percent, parts),
-                                               "part INT, told ARRAY<INT>, nodes ARRAY<LONG>, before ARRAY<INT>, after ARRAY<INT>")
+    packed = texts.select("text").mapInArrow(
+        _index(percent, parts), "part INT, told ARRAY<INT>, nodes ARRAY<LONG>, before ARRAY<INT>, after ARRAY<INT>, ahead ARRAY<INT>")
     with _brief_shuffles(spark):
         index = saved(packed.groupBy("part").applyInArrow(
-            _shared(percent), "bucket LONG, node LONG, head LONG, before INT, after INT")
-                      .dropDuplicates(["bucket", "node", "before", "after"]), "shared")
-
-    def spelt(nodes: DataFrame) -> DataFrame:
-        """Adds ``value``: each line's words, one character for each, in both spellings."""
-        at = firsts.selectExpr("key AS node", "at.doc_id AS doc_id")
-        wanted = saved(nodes.select("node").distinct().join(at, "node"), "wanted")
-        held = saved(wanted.select("doc_id").distinct(), "wanted")
-        told = (texts.join(sent_whole(held, 8), "doc_id", "left_semi").select("text")
-                .mapInArrow(_spell, "node LONG, value STRING")
-                .join(sent_whole(wanted.select("node"), 8), "node", "left_semi").dropDuplicates(["node"]))
-        return nodes.join(told, "node")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        a, b = (firsts.selectExpr(f"key AS {x}", f"n_words AS n_{x}", f"odd AS odd_{x}", f"odd_too AS odd_too_{x}") for x in "ab")
-        most = f"CAST(greatest(n_a, n_b) * {100 - percent} DIV 100 AS INT)"
-        pairs = saved(pairs.join(a, "a").join(b, "b").where(
-            f"abs(n_a - n_b) <= {most} AND bit_count(odd_a ^ odd_b) + bit_count(odd_too_a ^ odd_too_b) <= 2 * {most}")
-            .select("a", "b", "n_a", "n_b"), "pairs")
-        with held(spelt(pairs.selectExpr("a AS node").union(pairs.select("b")).distinct()), "spelt") as told:
-            return saved(pairs.join(told.toDF("a", "w_a"), "a").join(told.toDF("b", "w_b"), "b")
-                         .where(" AND ".join(f"levenshtein({part}(w_a, n_a), {part}(w_b, n_b), {most}) >= 0"
-                                             for part in ("left", "right"))).select("a", "b"), "links")
-
-    near = (f"abs(l.before - r.before) + abs(l.after - r.after) <= "
-            f"greatest(l.before + l.after, r.before + r.after) * {100 - percent} DIV 100")
-    with _brief_shuffles(spark):
-        groups = link_groups(index, confirm, _likeness(percent), spelt, near)
-    named = firsts.join(groups.withColumnRenamed("node", "key"), "key", "left").select(
-        "key", "at", "last", F.coalesce("component", "key").alias("component"))
-    heads = named.groupBy("component").agg(F.min("at").alias("head"), F.max("last").alias("tail"))
-    repeats = saved(named.join(heads.where("head <> tail"), "component").select("key", "head"), "repeats")
+            _shared(percent), "cluster LONG, node LONG, head LONG, before INT, after INT, ahead INT"), "shared")
+        groups = saved(_linked_lines(texts, firsts, index, percent), "groups")
+    named = firsts.join(sent_whole(groups.withColumnRenamed("node", "key"), 16), "key", "left").select("key", "at", "last", "component")
+    linked = named.where("component IS NOT NULL")
+    heads = linked.groupBy("component").agg(F.min("at").alias("head"))
+    alone = named.where("component IS NULL AND at <> last").select("key", F.col("at").alias("head"))
+    repeats = saved(linked.join(heads, "component").select("key", "head").union(alone), "repeats")
     return (lines.join(sent_whole(repeats, 40), "key").where(place != F.col("head"))
             .selectExpr("doc_id", "text_key", "line", "head.doc_id AS first_doc", "head.line AS first_line"))
 

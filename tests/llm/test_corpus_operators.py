@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlens.session import work_dir
-from airlens.llm import chat_format, contamination, fuzzy_lines, html_text, mixing, near_duplicates
+from airlens.llm import chat_format, contamination, fuzzy_lines, html_text, linking, mixing, near_duplicates
 from airlens.llm import neighbours, sharding, site_quality, token_counts
 
 WORDS = "stone river light cloud amber field north quiet paper window garden silver".split()
@@ -228,6 +228,31 @@ def test_lines_that_share_a_passage_elsewhere_take_little_disk(spark):
     assert used() - before < sum(map(len, lines))
 
 
+def test_a_line_that_repeats_a_phrase_counts_once_in_a_block(spark):
+    # Made up for the test: a phrase repeated hundreds of times, with a word or two of its own.
+    lines = [f"w{i} " + "go on now " * 150 + f"v{i}" for i in range(80)]
+    folder = f"{work_dir(spark)}/shared"
+
+    def entries():
+        return spark.read.parquet(f"{folder}/*").count()
+
+    fuzzy_lines.repeated_lines(docs(spark, [(1, "a b")]))
+    before = entries()
+    got = fuzzy_lines.repeated_lines(docs(spark, list(enumerate(lines)))).collect()
+    assert {x.doc_id: x.first_doc for x in got} == {i: 0 for i in range(1, 80)}
+    assert entries() - before < 40 * len(lines)
+
+
+def test_components_of_hashed_nodes_are_those_of_all_passes(spark):
+    r = random.Random(5)
+    nodes = [r.randrange(-2**63, 2**63) for _ in range(600)]
+    edges = [(nodes[i], nodes[i + 1]) for i in range(599) if i % 100 != 99] + [(nodes[0], nodes[0])]
+    r.shuffle(edges)
+    got = linking.hashed_components(spark.createDataFrame(edges, "a long, b long").repartition(40)).collect()
+    assert {x.node: x.component for x in got} == {x: min(nodes[i // 100 * 100:i // 100 * 100 + 100]) for i, x in enumerate(nodes)}
+    assert len(got) == len(nodes)
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, " ".join((["red", "blue"] if i % 4 else ["sol", "mar"]) * 20)) for i in range(80)] + [(90, None)]
     labelled = spark.createDataFrame([(i, "a" if i % 4 else "b") for i in range(80)], "doc_id long, domain string")
